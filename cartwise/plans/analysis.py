@@ -175,3 +175,95 @@ FROM user_table WHERE round_even(avg_hour, 0) BETWEEN 0 AND 23 GROUP BY 1""")
 def user_table_long_sql(body: str) -> str:
     """Reference SQL over the user table with a custom final SELECT."""
     return with_ctes(PARSED_EVENTS_CTE, USER_TABLE_CTES, body=body)
+
+
+def _users_with_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartwise.plans.features import user_session_features
+    return user_table_of(spark, data_dir).join(user_session_features(spark, data_dir), "user_id", "inner")
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics by label for log views, log average price and log session length."""
+    df = _users_with_sessions(spark, data_dir)
+    metrics = {
+        "log_views": F.log(F.col("total_views").cast("double") + 1),
+        "log_avg_price": F.when(F.col("avg_price") > -1, F.log(F.col("avg_price") + 1)),
+        "log_avg_session_len": F.when(F.col("avg_session_len") > -1, F.log(F.col("avg_session_len") + 1)),
+    }
+    return A.box_stats(df, metrics)
+
+
+def rate_by_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, purchase rate and median per band of average session length."""
+    return A.rate_by_session_length(_users_with_sessions(spark, data_dir))
+
+
+def rate_by_duration_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, purchase rate and median duration per rank quartile of active duration."""
+    from cartwise.plans.features import user_activity_features
+    df = user_table_of(spark, data_dir).select("user_id", "purchased").join(
+        user_activity_features(spark, data_dir).select("user_id", "active_duration"), "user_id", "inner")
+    return A.rate_by_duration_quartile(df)
+
+
+def _session_join_sql(*ctes: str, body: str) -> str:
+    from cartwise.plans.features import SESSION_FEATURE_CTES
+    from cartwise.plans.sql_common import FEATURE_LOG_CTES
+    return with_ctes(PARSED_EVENTS_CTE, USER_TABLE_CTES, FEATURE_LOG_CTES, SESSION_FEATURE_CTES, *ctes, body=body)
+
+
+BOX_STATS_SQL = _session_join_sql("""
+j AS (SELECT * FROM user_table JOIN session_features USING (user_id)),
+long AS (
+  SELECT 'log_views' AS metric, purchased, ln(1 + total_views) AS value FROM j
+  UNION ALL SELECT 'log_avg_price', purchased, CASE WHEN avg_price > -1 THEN ln(1 + avg_price) END FROM j
+  UNION ALL SELECT 'log_avg_session_len', purchased,
+                   CASE WHEN avg_session_len > -1 THEN ln(1 + avg_session_len) END FROM j
+),
+ok AS (SELECT * FROM long WHERE value IS NOT NULL AND isfinite(value)),
+q AS (
+  SELECT metric, purchased, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3
+  FROM ok GROUP BY ALL
+)""", body="""
+SELECT metric, purchased, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
+  min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+  max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+  count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers,
+  count(*)::BIGINT AS users
+FROM ok JOIN q USING (metric, purchased) GROUP BY metric, purchased""")
+
+RATE_BY_SESSION_LENGTH_SQL = _session_join_sql("""
+j AS (
+  SELECT *, CASE WHEN avg_session_len >= 0 AND avg_session_len <= 1 THEN '≤1'
+                 WHEN avg_session_len > 1 AND avg_session_len <= 2 THEN '1–2'
+                 WHEN avg_session_len > 2 AND avg_session_len <= 4 THEN '2–4'
+                 WHEN avg_session_len > 4 AND avg_session_len <= 6 THEN '4–6'
+                 WHEN avg_session_len > 6 THEN '6+' END AS session_len_group
+  FROM user_table JOIN session_features USING (user_id)
+)""", body="""
+SELECT session_len_group, count(*)::BIGINT AS users, avg(purchased::DOUBLE) AS purchase_rate,
+       quantile_cont(avg_session_len, 0.5) AS median_session_len
+FROM j WHERE session_len_group IS NOT NULL GROUP BY session_len_group""")
+
+
+def _activity_join_sql(*ctes: str, body: str) -> str:
+    from cartwise.plans.features import ACTIVITY_CTES
+    from cartwise.plans.sql_common import FEATURE_LOG_CTES
+    return with_ctes(PARSED_EVENTS_CTE, USER_TABLE_CTES, FEATURE_LOG_CTES, ACTIVITY_CTES, *ctes, body=body)
+
+
+RATE_BY_DURATION_QUARTILE_SQL = _activity_join_sql("""
+j AS (
+  SELECT u.user_id, u.purchased, a.active_duration,
+         row_number() OVER (ORDER BY a.active_duration, u.user_id) AS r, count(*) OVER () AS n
+  FROM user_table u JOIN activity a USING (user_id)
+),
+q AS (
+  SELECT *, CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(4 * (r - 1) / (n - 1)))::INT END AS quart FROM j
+)""", body="""
+SELECT CASE quart WHEN 1 THEN 'Shortest' WHEN 2 THEN 'Shorter' WHEN 3 THEN 'Longer' ELSE 'Longest' END
+         AS duration_quartile,
+       count(*)::BIGINT AS users, avg(purchased::DOUBLE) AS purchase_rate,
+       quantile_cont(active_duration, 0.5)::DOUBLE AS median_duration
+FROM q GROUP BY quart""")

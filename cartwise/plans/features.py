@@ -95,7 +95,7 @@ SELECT a.user_id, total_events::BIGINT AS total_events, num_products::BIGINT AS
   purchase / (total_events + 0.000001) AS purchase_per_event
 FROM activity a LEFT JOIN gap_stats g USING (user_id)""")
 
-USER_SESSION_FEATURES_SQL = with_ctes(PARSED_EVENTS_CTE, FEATURE_LOG_CTES, """
+SESSION_FEATURE_CTES = """
 sess AS (
   SELECT user_id, avg(n) AS a, max(n) AS m, stddev_samp(n) AS s, quantile_cont(n, 0.5) AS med
   FROM (SELECT user_id, user_session, count(*) AS n FROM feature_log GROUP BY ALL) GROUP BY user_id
@@ -108,14 +108,19 @@ rep AS (
 timing AS (
   SELECT user_id, min(event_time) AS t0, min(event_time) FILTER (WHERE event_type = 'purchase') AS tp
   FROM feature_log GROUP BY user_id
-)""", body="""
-SELECT t.user_id, coalesce(s.a, 0)::DOUBLE AS avg_session_len, coalesce(s.m, 0)::BIGINT AS max_session_len,
-  coalesce(s.s, 0)::DOUBLE AS std_session_len, coalesce(s.med, 0)::DOUBLE AS median_session_len,
-  coalesce((epoch_us(tp) - epoch_us(t0)) / 1e6, 0)::DOUBLE AS time_to_first_purchase,
-  (tp IS NOT NULL AND (epoch_us(tp) - epoch_us(t0)) / 1e6 < 1800)::INT AS fast_purchase,
-  coalesce(r.a, 0)::DOUBLE AS avg_repeat_view, coalesce(r.m, 0)::BIGINT AS max_repeat_view,
-  coalesce(r.med, 0)::DOUBLE AS median_repeat_view
-FROM timing t LEFT JOIN sess s USING (user_id) LEFT JOIN rep r USING (user_id)""")
+),
+session_features AS (
+  SELECT t.user_id, coalesce(s.a, 0)::DOUBLE AS avg_session_len, coalesce(s.m, 0)::BIGINT AS max_session_len,
+    coalesce(s.s, 0)::DOUBLE AS std_session_len, coalesce(s.med, 0)::DOUBLE AS median_session_len,
+    coalesce((epoch_us(tp) - epoch_us(t0)) / 1e6, 0)::DOUBLE AS time_to_first_purchase,
+    (tp IS NOT NULL AND (epoch_us(tp) - epoch_us(t0)) / 1e6 < 1800)::INT AS fast_purchase,
+    coalesce(r.a, 0)::DOUBLE AS avg_repeat_view, coalesce(r.m, 0)::BIGINT AS max_repeat_view,
+    coalesce(r.med, 0)::DOUBLE AS median_repeat_view
+  FROM timing t LEFT JOIN sess s USING (user_id) LEFT JOIN rep r USING (user_id)
+)"""
+
+USER_SESSION_FEATURES_SQL = with_ctes(PARSED_EVENTS_CTE, FEATURE_LOG_CTES, SESSION_FEATURE_CTES,
+                                      body="SELECT * FROM session_features")
 
 CATEGORY_CTES = """
 l1 AS (SELECT user_id, level1, count(*) AS n FROM feature_log GROUP BY ALL),
