@@ -164,6 +164,35 @@ SELECT count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchase_event
 FROM event_log"""
 
 
+def late_arrivals(spark: SparkSession, data_dir: str, allowed_seconds: int = 3600) -> DataFrame:
+    """Rows more than an hour behind the latest time already seen, in stored order."""
+    from pyspark.sql import functions as F
+
+    from cartwise.functions.time import parse_event_time
+    from cartwise.operators.stored_order import running_max_before, with_row_numbers
+
+    ev = with_row_numbers(read_event_log_with_position(spark, data_dir))
+    valid = ev.select("row_no", "user_id", parse_event_time(F.col("event_time")).alias("event_time")) \
+        .filter(F.col("event_time").isNotNull())
+    seen = running_max_before(valid, "event_time")
+    lateness = F.unix_seconds(F.col("max_seen")) - F.unix_seconds(F.col("event_time"))
+    return (seen.withColumn("lateness_seconds", lateness.cast("bigint"))
+            .filter(F.col("lateness_seconds") > allowed_seconds)
+            .select("row_no", "event_time", "max_seen", "lateness_seconds", "user_id"))
+
+
+LATE_ARRIVALS_SQL = with_ctes(PARSED_EVENTS_CTE.replace(
+    "FROM event_log", "FROM (SELECT *, row_number() OVER () AS row_no FROM event_log)"), """
+seen AS (
+  SELECT row_no, event_time, user_id,
+    max(event_time) OVER (ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen
+  FROM parsed_events WHERE event_time IS NOT NULL
+)""", body="""
+SELECT row_no::BIGINT AS row_no, event_time, max_seen, (epoch(max_seen) - epoch(event_time))::BIGINT AS lateness_seconds,
+       user_id
+FROM seen WHERE epoch(max_seen) - epoch(event_time) > 3600""")
+
+
 def audit_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass/fail verdict of the event log: columns, times, types, prices, order."""
     return AU.audit_event_log(read_event_log(spark, data_dir), read_event_log_with_position(spark, data_dir))
