@@ -267,3 +267,28 @@ SELECT CASE quart WHEN 1 THEN 'Shortest' WHEN 2 THEN 'Shorter' WHEN 3 THEN 'Long
        count(*)::BIGINT AS users, avg(purchased::DOUBLE) AS purchase_rate,
        quantile_cont(active_duration, 0.5)::DOUBLE AS median_duration
 FROM q GROUP BY quart""")
+
+
+LETTER_VALUES_SQL = with_ctes(PARSED_EVENTS_CTE, USER_TABLE_CTES, """
+sizes AS (SELECT purchased, count(*) AS n FROM user_table GROUP BY purchased),
+depths AS (
+  SELECT purchased, n, k FROM sizes, range(1, 64) r(k) WHERE k <= greatest(1, floor(log2(n)) - 3)
+),
+ranked AS (
+  SELECT purchased, num_categories::DOUBLE AS v,
+         row_number() OVER (PARTITION BY purchased ORDER BY num_categories) - 1 AS i
+  FROM user_table
+),
+pos AS (
+  SELECT purchased, n, k, side, (n - 1) * CASE side WHEN 0 THEN 2 ^ -(k + 1) ELSE 1 - 2 ^ -(k + 1) END AS h
+  FROM depths, (VALUES (0), (1)) s(side)
+),
+vals AS (
+  SELECT p.purchased, p.n, p.k, p.side, lo.v + (hi.v - lo.v) * (p.h - floor(p.h)) AS q
+  FROM pos p
+  JOIN ranked lo ON lo.purchased = p.purchased AND lo.i = floor(p.h)
+  JOIN ranked hi ON hi.purchased = p.purchased AND hi.i = ceil(p.h)
+)""", body="""
+SELECT purchased, k::INT AS depth, max(q) FILTER (WHERE side = 0) AS lower, max(q) FILTER (WHERE side = 1) AS upper,
+       any_value(n)::BIGINT AS users
+FROM vals GROUP BY purchased, k""")
