@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import analysis as A
-from cartwise.plans.inputs import user_table_of
+from cartwise.plans.inputs import materialized, stored_user_table, user_table_of
 from cartwise.plans.sql_common import PARSED_EVENTS_CTE, USER_TABLE_CTES, with_ctes
 from cartwise.sources.tables import read_event_log
 
@@ -89,7 +89,7 @@ UNION ALL SELECT 'cart', 'dropoff', cart_dropoff::BIGINT FROM funnel_counts""")
 
 def letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letter-value statistics of categories per user, by purchase label."""
-    return A.letter_values(user_table_of(spark, data_dir))
+    return A.letter_values(stored_user_table(spark, data_dir))
 
 
 def _bins_sql(col: str, q: int) -> str:
@@ -109,7 +109,7 @@ SELECT (row_number() OVER (ORDER BY j) - 1)::INT AS bin_id, lower::DOUBLE AS low
 
 def rates_by_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart and purchase rates per exact quantile bin (25) of total views."""
-    return A.rates_by_quantile_bins(user_table_of(spark, data_dir), "total_views", 25)
+    return A.rates_by_quantile_bins(stored_user_table(spark, data_dir), "total_views", 25)
 
 
 RATES_BY_ENGAGEMENT_SQL = _bins_sql("total_views", 25)
@@ -117,7 +117,7 @@ RATES_BY_ENGAGEMENT_SQL = _bins_sql("total_views", 25)
 
 def rates_by_price_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart and purchase rates per exact quantile bin (25) of average price."""
-    return A.rates_by_quantile_bins(user_table_of(spark, data_dir), "avg_price", 25)
+    return A.rates_by_quantile_bins(stored_user_table(spark, data_dir), "avg_price", 25)
 
 
 RATES_BY_PRICE_QUANTILE_SQL = _bins_sql("avg_price", 25)
@@ -125,7 +125,7 @@ RATES_BY_PRICE_QUANTILE_SQL = _bins_sql("avg_price", 25)
 
 def approx_rates_by_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """As rates_by_engagement, with edges from a mergeable quantile sketch."""
-    u = user_table_of(spark, data_dir)
+    u = stored_user_table(spark, data_dir)
     return A.rates_by_bins(u, "total_views", A.approx_quantile_edges(u, "total_views", 25))
 
 
@@ -179,7 +179,8 @@ def user_table_long_sql(body: str) -> str:
 
 def _users_with_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     from cartwise.plans.features import user_session_features
-    return user_table_of(spark, data_dir).join(user_session_features(spark, data_dir), "user_id", "inner")
+    return materialized(user_table_of(spark, data_dir).join(user_session_features(spark, data_dir), "user_id",
+                                                            "inner"))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +204,7 @@ def rate_by_duration_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     from cartwise.plans.features import user_activity_features
     df = user_table_of(spark, data_dir).select("user_id", "purchased").join(
         user_activity_features(spark, data_dir).select("user_id", "active_duration"), "user_id", "inner")
-    return A.rate_by_duration_quartile(df)
+    return A.rate_by_duration_quartile(materialized(df))
 
 
 def _session_join_sql(*ctes: str, body: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwise.operators import audit as AU
 from cartwise.operators.analysis import correlation_matrix
 from cartwise.plans.features import ACTIVITY_CTES
-from cartwise.plans.inputs import user_table_of
+from cartwise.plans.inputs import stored_user_table, user_table_of
 from cartwise.plans.sql_common import FEATURE_LOG_CTES, PARSED_EVENTS_CTE, USER_TABLE_CTES, with_ctes
 from cartwise.schema import ACTIVITY_COLUMNS, EVENT_COLUMNS, USER_TABLE_COLUMNS
 from cartwise.sources.tables import read_event_log, read_event_log_with_position
@@ -212,7 +212,7 @@ def audit_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_user_table_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The user-table audit with its companion tables."""
-    u = user_table_of(spark, data_dir)
+    u = stored_user_table(spark, data_dir)
     profile = AU.buyer_cart_profile(u)
     return {
         "checks": AU.audit_user_table(u),
@@ -255,7 +255,7 @@ SELECT * FROM (
 
 def describe_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, std, min, exact quartiles and max of every user-table column."""
-    return AU.describe(user_table_of(spark, data_dir), USER_NUMERIC)
+    return AU.describe(stored_user_table(spark, data_dir), USER_NUMERIC)
 
 
 def approx_describe_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +277,7 @@ FROM ({_long_user_sql()}) GROUP BY column_name""")
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside three interquartile ranges per user-table column."""
-    return AU.iqr_outliers(user_table_of(spark, data_dir), USER_NUMERIC)
+    return AU.iqr_outliers(stored_user_table(spark, data_dir), USER_NUMERIC)
 
 
 IQR_OUTLIERS_SQL = _user_sql(f"""
@@ -333,7 +333,7 @@ LEAKAGE_SCREEN_SQL = _user_sql(" UNION ALL ".join(
 
 def buyer_cart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart-count distribution among all users and among buyers."""
-    return AU.buyer_cart_profile(user_table_of(spark, data_dir))
+    return AU.buyer_cart_profile(stored_user_table(spark, data_dir))
 
 
 BUYER_CART_PROFILE_SQL = _user_sql("""

@@ -13,7 +13,7 @@ from cartwise.plans.features import (
     SESSION_FEATURE_CTES,
     feature_log_of,
 )
-from cartwise.plans.inputs import user_table_of
+from cartwise.plans.inputs import materialized, stored_user_table
 from cartwise.plans.sql_common import FEATURE_LOG_CTES, PARSED_EVENTS_CTE, USER_TABLE_CTES, with_ctes
 from cartwise.schema import BASELINE_FEATURES, EVENT_FEATURES, SELECTION_CANDIDATES
 from cartwise.session import output_dir
@@ -33,9 +33,9 @@ def _feature_tables(spark: SparkSession, data_dir: str):
     return (FE.activity_features(fl, base), FE.session_features(fl, base), FE.category_features(fl, base))
 
 
-def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_feature_table(spark: SparkSession, data_dir: str, u: DataFrame | None = None) -> DataFrame:
     """The user table left-joined with the activity, session and category features."""
-    u = user_table_of(spark, data_dir)
+    u = u if u is not None else stored_user_table(spark, data_dir)
     act, ses, cat = _feature_tables(spark, data_dir)
     feats = act.join(ses, "user_id", "full_outer").join(cat.drop("avg_price", "max_price", "min_price"),
                                                          "user_id", "full_outer")
@@ -45,8 +45,9 @@ def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_input_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table every model reads: key, split, label, 30 numeric features and top_category."""
-    joined = user_feature_table(spark, data_dir)
-    split = P.stratified_split(user_table_of(spark, data_dir))
+    u = stored_user_table(spark, data_dir)
+    joined = user_feature_table(spark, data_dir, u)
+    split = P.stratified_split(u)
     out = joined.join(split.select("user_id", "split"), "user_id", "inner")
     cols = []
     for c in MODEL_INPUT_COLUMNS:
@@ -72,7 +73,7 @@ def build_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded (42), stratified 80/20 split of the user table's users."""
-    return P.stratified_split(user_table_of(spark, data_dir))
+    return P.stratified_split(stored_user_table(spark, data_dir))
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +83,15 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_input_of(spark, data_dir).filter(F.col("split") == P.TRAIN)
+    return materialized(model_input_of(spark, data_dir).filter(F.col("split") == P.TRAIN))
 
 
 def _capping_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     fl = feature_log_of(spark, data_dir)
     cat = FE.category_features(fl).select("user_id", "std_price", "median_price")
-    split = P.stratified_split(user_table_of(spark, data_dir)).select("user_id", "split")
-    return user_table_of(spark, data_dir).select("user_id", "price_std").join(cat, "user_id", "left") \
-        .join(split, "user_id", "inner")
+    u = stored_user_table(spark, data_dir)
+    split = P.stratified_split(u).select("user_id", "split")
+    return materialized(u.select("user_id", "price_std").join(cat, "user_id", "left").join(split, "user_id", "inner"))
 
 
 def winsorize_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +123,12 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training users with the 34 candidates, price spreads capped at the training bounds."""
-    joined = user_feature_table(spark, data_dir)
-    split = P.stratified_split(user_table_of(spark, data_dir)).select("user_id", "split")
+    u = stored_user_table(spark, data_dir)
+    joined = user_feature_table(spark, data_dir, u)
+    split = P.stratified_split(u).select("user_id", "split")
     df = joined.join(split, "user_id", "inner")
     train = df.filter(F.col("split") == P.TRAIN).select("user_id", "purchased", *SELECTION_CANDIDATES)
-    train = train.fillna(0.0, subset=[c for c in SELECTION_CANDIDATES])
+    train = materialized(train.fillna(0.0, subset=[c for c in SELECTION_CANDIDATES]))
     caps = P.fit_caps(train, CAPPED_COLUMNS)
     return caps.transform(train)
 
@@ -138,22 +140,22 @@ def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot top category with the training vocabulary (code-point order)."""
-    mi = model_input_of(spark, data_dir)
+    mi = materialized(model_input_of(spark, data_dir))
     vocab = P.fit_vocabulary(mi.filter(F.col("split") == P.TRAIN), "top_category")
     return P.one_hot(mi.select("user_id", "split", "top_category"), "top_category", vocab)
 
 
 def ordinal_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinal codes of the top category fitted on training rows; unseen is -1."""
-    mi = model_input_of(spark, data_dir).select("user_id", "split",
-                                                F.coalesce(F.col("top_category"), F.lit("unknown")).alias("top_category"))
+    mi = materialized(model_input_of(spark, data_dir).select(
+        "user_id", "split", F.coalesce(F.col("top_category"), F.lit("unknown")).alias("top_category")))
     vocab = P.fit_vocabulary(mi.filter(F.col("split") == P.TRAIN), "top_category")
     return P.ordinal_encode(mi, "top_category", vocab).select("user_id", "split", "top_category", "code")
 
 
 def vocab_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embedding vocabulary codes in first-seen training order; unseen is 0."""
-    mi = model_input_of(spark, data_dir).select("user_id", "split", "top_category")
+    mi = materialized(model_input_of(spark, data_dir).select("user_id", "split", "top_category"))
     vocab = P.first_seen_vocabulary(mi.filter(F.col("split") == P.TRAIN), "top_category")
     return P.vocab_encode(mi, "top_category", vocab).select("user_id", "split", "top_category", "code",
                                                             "cardinality")
@@ -161,7 +163,7 @@ def vocab_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One double array per user: imputed, standardised numerics then the one-hot top category."""
-    mi = model_input_of(spark, data_dir)
+    mi = materialized(model_input_of(spark, data_dir))
     train = mi.filter(F.col("split") == P.TRAIN)
     sc = P.fit_scaling(train, NUMERIC_FEATURES)
     vocab = P.fit_vocabulary(train, "top_category")
