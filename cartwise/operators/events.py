@@ -30,8 +30,16 @@ def event_indicators(ev: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(ev: DataFrame) -> DataFrame:
-    """Rows with event_type, product_id, price, user_id and a valid time."""
-    return ev.dropna(subset=["event_time", "event_type", "product_id", "price", "user_id"])
+    """Rows with event_type, product_id, price, user_id and a valid time.
+
+    Written as plain IS NOT NULL conjunctions so the raw-column checks reach
+    the Parquet scan as pushed filters.
+    """
+    cond = None
+    for c in ["event_type", "product_id", "price", "user_id", "event_time"]:
+        term = F.col(c).isNotNull()
+        cond = term if cond is None else cond & term
+    return ev.filter(cond)
 
 
 def filter_event_types(ev: DataFrame, types: list[str], columns: list[str] | None = None) -> DataFrame:

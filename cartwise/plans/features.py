@@ -44,16 +44,21 @@ def event_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.event_features(feature_log_of(spark, data_dir))
 
 
-def build_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the 46-column event feature table and write it as Parquet.
+def stored_feature_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature log written once as Parquet under the shared folder and read back.
 
-    The feature log is written once to the shared folder and every block
-    reads it from there, so the dedupe runs a single time and the lineage of
-    the blocks starts at a stored table.
+    Jobs that combine several feature blocks read it, so the dedupe shuffle
+    runs a single time, each block's scan is column-pruned, and the blocks'
+    lineage starts at a stored table.
     """
     log_path = output_dir(spark, data_dir, "feature_log")
     write_table(feature_log_of(spark, data_dir), log_path)
-    fl = spark.read.parquet(log_path)
+    return spark.read.parquet(log_path)
+
+
+def build_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the 46-column event feature table from the stored feature log and write it as Parquet."""
+    fl = stored_feature_log(spark, data_dir)
     path = output_dir(spark, data_dir, "event_features")
     write_table(FE.event_features(fl), path)
     return spark.read.parquet(path)

@@ -12,6 +12,7 @@ from cartwise.plans.features import (
     CATEGORY_CTES,
     SESSION_FEATURE_CTES,
     feature_log_of,
+    stored_feature_log,
 )
 from cartwise.plans.inputs import materialized, stored_user_table
 from cartwise.plans.sql_common import FEATURE_LOG_CTES, PARSED_EVENTS_CTE, USER_TABLE_CTES, with_ctes
@@ -28,7 +29,7 @@ INT_MODEL_COLUMNS = {"has_carted", "high_activity", "multi_category"}
 
 
 def _feature_tables(spark: SparkSession, data_dir: str):
-    fl = feature_log_of(spark, data_dir)
+    fl = stored_feature_log(spark, data_dir)
     base = FE.user_base(fl)
     return (FE.activity_features(fl, base), FE.session_features(fl, base), FE.category_features(fl, base))
 
