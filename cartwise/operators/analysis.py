@@ -95,12 +95,12 @@ def session_funnel_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def session_funnel(raw: DataFrame) -> DataFrame:
-    """Session outcomes of the funnel (E3)."""
+    """Session outcomes of the funnel."""
     return session_funnel_from_counts(funnel_counts(session_flags(raw)))
 
 
 def funnel_edges(raw: DataFrame) -> DataFrame:
-    """The five flows of the funnel diagram (E4)."""
+    """The five flows of the funnel diagram."""
     counts = funnel_counts(session_flags(raw))
     edges = [
         ("view", "cart", F.col("cart_purchase") + F.col("cart_dropoff")),
@@ -198,7 +198,7 @@ def rates_by_bins(u: DataFrame, col: str, edges: DataFrame) -> DataFrame:
 
 
 def rates_by_quantile_bins(u: DataFrame, col: str, q: int = 25) -> DataFrame:
-    """Cart and purchase rates per exact quantile bin of ``col`` (E7, E8)."""
+    """Cart and purchase rates per exact quantile bin of ``col``."""
     return rates_by_bins(u, col, quantile_edges(u, col, q))
 
 
@@ -219,7 +219,7 @@ def _edge_label(x: float) -> str:
 
 
 def rates_by_price_segment(u: DataFrame, edges: tuple[float, float, float] = (20.0, 400.0, 2000.0)) -> DataFrame:
-    """Rates for four average-price segments, in long form (E9)."""
+    """Rates for four average-price segments, in long form."""
     a, b, c = edges
     p = F.col("avg_price")
     segment = (F.when((p >= 0) & (p <= a), F.lit(f"0-{_edge_label(a)}"))
@@ -238,7 +238,7 @@ SESSION_LENGTH_BANDS = [("≤1", 0.0, 1.0), ("1–2", 1.0, 2.0), ("2–4", 2.0,
 
 
 def rate_by_session_length(df: DataFrame, col: str = "avg_session_len") -> DataFrame:
-    """Users, purchase rate and median per band of average session length (E10)."""
+    """Users, purchase rate and median per band of average session length."""
     x = F.col(col)
     band = F.when((x >= 0) & (x <= 1), F.lit("≤1"))
     for name, lo, hi in SESSION_LENGTH_BANDS[1:]:
@@ -254,14 +254,14 @@ def rate_by_session_length(df: DataFrame, col: str = "avg_session_len") -> DataF
 
 
 def rates_by_diversity(u: DataFrame, min_users: int = 500) -> DataFrame:
-    """Rates per distinct-category count, for groups of at least ``min_users`` (E11)."""
+    """Rates per distinct-category count, for groups of at least ``min_users``."""
     agg = u.groupBy("num_categories").agg(*_rates())
     return agg.filter(F.col("users") >= min_users).select(
         "num_categories", "users", "cart_rate", "purchase_rate")
 
 
 def rate_by_hour(u: DataFrame) -> DataFrame:
-    """Purchase rate per typical hour: avg_hour rounded half to even, 0-23 kept (E12)."""
+    """Purchase rate per typical hour: avg_hour rounded half to even, 0-23 kept."""
     hour = F.bround(F.col("avg_hour"), 0).cast("int")
     return (u.withColumn("hour", hour).filter((F.col("hour") >= 0) & (F.col("hour") <= 23))
             .groupBy("hour").agg(F.count("*").alias("users"),
@@ -314,7 +314,7 @@ def duration_quartiles(df: DataFrame, col: str = "active_duration", key: str = "
 
 
 def rate_by_duration_quartile(df: DataFrame, col: str = "active_duration") -> DataFrame:
-    """Users, purchase rate and median duration per rank quartile (E13)."""
+    """Users, purchase rate and median duration per rank quartile."""
     q = duration_quartiles(df, col)
     labels = F.create_map(*[x for k, v in DURATION_LABELS.items() for x in (F.lit(k), F.lit(v))])
     q = q.withColumn("duration_quartile", F.element_at(labels, F.col("quartile")))
@@ -327,7 +327,7 @@ def rate_by_duration_quartile(df: DataFrame, col: str = "active_duration") -> Da
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair of ``cols`` in long form (E14).
+    """Pearson r for every ordered pair of ``cols`` in long form.
 
     One aggregation computes all pair moments; r is null when either column
     is constant over the pair's complete rows.

@@ -219,7 +219,7 @@ def audit_user_table(u: DataFrame) -> DataFrame:
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
-    """Names of numeric columns, in schema order (C12)."""
+    """Names of numeric columns, in schema order."""
     from pyspark.sql.types import NumericType
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
@@ -230,7 +230,7 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per numeric column (A15)."""
+    """Count, mean, sample std, min, exact quartiles and max per numeric column."""
     cols = cols or numeric_columns(df)
     long = _long_values(df, cols)
     v = F.col("value")
@@ -259,7 +259,7 @@ def approx_describe(df: DataFrame, cols: list[str] | None = None, accuracy: int
 
 
 def iqr_outliers(df: DataFrame, cols: list[str] | None = None, k: float = 3.0) -> DataFrame:
-    """Values strictly outside [q1 - k*iqr, q3 + k*iqr] per column; columns with any (A16)."""
+    """Values strictly outside [q1 - k*iqr, q3 + k*iqr] per column; columns with any."""
     cols = cols or numeric_columns(df)
     long = _long_values(df, cols)
     q = exact_quantiles(long, "value", [0.25, 0.75], ["column_name"])
@@ -276,14 +276,14 @@ def iqr_outliers(df: DataFrame, cols: list[str] | None = None, k: float = 3.0) -
 
 
 def high_correlation_pairs(df: DataFrame, cols: list[str], threshold: float = 0.9) -> DataFrame:
-    """Ordered pairs of different columns with abs(r) > threshold (A17)."""
+    """Ordered pairs of different columns with abs(r) > threshold."""
     from cartwise.operators.analysis import correlation_matrix
     m = correlation_matrix(df, cols)
     return m.filter((F.col("col_a") != F.col("col_b")) & (F.abs(F.col("r")) > threshold))
 
 
 def leakage_screen(df: DataFrame, cols: list[str], label: str = "purchased", threshold: float = 0.7) -> DataFrame:
-    """Correlation of each column with the label; leak when abs(r) > threshold (A18)."""
+    """Correlation of each column with the label; leak when abs(r) > threshold."""
     r = _pearson_with(df, cols, label)
     return r.select("column_name", "r", F.coalesce(F.abs(F.col("r")) > threshold, F.lit(False)).alias("leak"))
 
@@ -300,12 +300,12 @@ def value_distribution(u: DataFrame, col: str, populations: dict[str, Column]) -
 
 
 def buyer_cart_profile(u: DataFrame) -> DataFrame:
-    """Cart-count distribution among all users and among buyers (A21, A22)."""
+    """Cart-count distribution among all users and among buyers."""
     return value_distribution(u, "total_carts", {"all": F.lit(True), "buyers": F.col("purchased") == 1})
 
 
 def crosstab(u: DataFrame, a: str = "purchased", b: str = "has_carted") -> DataFrame:
-    """Counts of ``a`` x ``b`` with row shares (A20)."""
+    """Counts of ``a`` x ``b`` with row shares."""
     counts = u.groupBy(a, b).agg(F.count("*").alias("users"))
     return counts.select(a, b, "users", (F.col("users") / F.sum("users").over(Window.partitionBy(a))).alias("row_share"))
 
@@ -326,7 +326,7 @@ def _z(c: str) -> Column:
 
 
 def join_key_checks(left: DataFrame, right: DataFrame, key: str = "user_id") -> DataFrame:
-    """Counts of a left join's readiness, one (check, value) row each (A23-A28)."""
+    """Counts of a left join's readiness, one (check, value) row each."""
     lk = _key_text(left, key).groupBy("_key").agg(F.count("*").alias("_nl"))
     rk = _key_text(right, key).groupBy("_key").agg(F.count("*").alias("_nr"))
     both = lk.filter(F.col("_key").isNotNull()).join(rk.filter(F.col("_key").isNotNull()), "_key", "full_outer")
@@ -367,7 +367,7 @@ def join_key_checks(left: DataFrame, right: DataFrame, key: str = "user_id") ->
 
 
 def unmatched_keys(left: DataFrame, right: DataFrame, key: str = "user_id", n: int = 10) -> DataFrame:
-    """The first ``n`` keys, in text order, found on one side only (A25)."""
+    """The first ``n`` keys, in text order, found on one side only."""
     lk = _key_text(left, key).filter(F.col("_key").isNotNull()).distinct()
     rk = _key_text(right, key).filter(F.col("_key").isNotNull()).distinct()
     lo = lk.join(rk, "_key", "left_anti").orderBy("_key").limit(n).select(F.lit("left_only").alias("side"), "_key")
@@ -376,7 +376,7 @@ def unmatched_keys(left: DataFrame, right: DataFrame, key: str = "user_id", n: i
 
 
 def missing_after_join(left: DataFrame, right: DataFrame, key: str = "user_id", n: int = 10) -> DataFrame:
-    """Null share of each right-side column after a left join; the ``n`` highest (A27).
+    """Null share of each right-side column after a left join; the ``n`` highest.
 
     Right-side columns that clash with left names are read from the right side.
     """
@@ -390,7 +390,7 @@ def missing_after_join(left: DataFrame, right: DataFrame, key: str = "user_id",
 
 def key_sets(a: DataFrame, b: DataFrame, key: str = "user_id", a_name: str = "in_a",
              b_name: str = "in_b") -> DataFrame:
-    """Every key of either side with membership flags (J5)."""
+    """Every key of either side with membership flags."""
     ka = a.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(a_name, F.lit(True))
     kb = b.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(b_name, F.lit(True))
     j = ka.join(kb, key, "full_outer")

@@ -1,4 +1,4 @@
-"""Cleaning of the raw event log into the clean event log (C1, C3-C6, C14).
+"""Cleaning of the raw event log into the clean event log.
 
 Every input row is kept. Times are parsed (invalid becomes null), brand and
 category code are filled with ``unknown`` and category id with 0, three
@@ -25,18 +25,18 @@ OTHER = "other"
 
 
 def split_category(ev: DataFrame, levels: int = 3, code: str = "category_code") -> DataFrame:
-    """Add ``category_level1..levels`` from the dotted code, ``unknown`` where missing (C4)."""
+    """Add ``category_level1..levels`` from the dotted code, ``unknown`` where missing."""
     return ev.select("*", *(category_level(F.col(code), k).alias(f"category_level{k}")
                             for k in range(1, levels + 1)))
 
 
 def fill_brand_category(ev: DataFrame) -> DataFrame:
-    """Brand and category code null → ``unknown``, category id null → 0 (C3, clean-log variant)."""
+    """Brand and category code null → ``unknown``, category id null → 0."""
     return ev.fillna({"brand": "unknown", "category_code": "unknown", "category_id": 0})
 
 
 def collapse_rare(ev: DataFrame, cols: list[str] | None = None, min_frac: float = 1e-4) -> DataFrame:
-    """Values holding fewer than floor(N * min_frac) rows become ``other`` (C5).
+    """Values holding fewer than floor(N * min_frac) rows become ``other``.
 
     Counts are over all rows, before any replacement, separately per column.
     """
@@ -63,14 +63,14 @@ def collapse_rare(ev: DataFrame, cols: list[str] | None = None, min_frac: float
 
 
 def order_events(ev: DataFrame) -> DataFrame:
-    """Sort by user then time (null times last); the other columns break ties so reruns agree (C6)."""
+    """Sort by user then time (null times last); the other columns break ties so reruns agree."""
     rest = [c for c in ev.columns if c not in ("user_id", "event_time")]
     return ev.orderBy(F.col("user_id").asc(), F.col("event_time").asc_nulls_last(),
                       *(F.col(c).asc_nulls_last() for c in rest))
 
 
 def clean_events(raw: DataFrame, min_frac: float = 1e-4) -> DataFrame:
-    """The twelve-column clean log, not yet ordered (C14 without C6)."""
+    """The twelve-column clean log, not yet ordered."""
     timed = raw.withColumn("event_time", parse_event_time(F.col("event_time")))
     filled = split_category(fill_brand_category(timed))
     return collapse_rare(filled.select(*CLEAN_COLUMNS), RARE_COLUMNS, min_frac)

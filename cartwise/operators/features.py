@@ -190,7 +190,7 @@ def level2_stats(fl: DataFrame) -> DataFrame:
 
 
 def category_conversion(fl: DataFrame, alpha: float = SMOOTHING_ALPHA) -> DataFrame:
-    """Per level-1 category with a view: view and purchase rows, raw and smoothed rate (F12).
+    """Per level-1 category with a view: view and purchase rows, raw and smoothed rate.
 
     The global rate g comes from a one-row total joined by broadcast.
     """
@@ -222,7 +222,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 def user_conversion(fl: DataFrame, stats: DataFrame, top: DataFrame,
                     q: float = HIGH_CONVERSION_QUANTILE) -> DataFrame:
-    """Per user, statistics of the smoothed rate over the user's view rows (F13-F15).
+    """Per user, statistics of the smoothed rate over the user's view rows.
 
     Each view row looks up its category's rate in the broadcast category
     table (map-side, no shuffle); the per-user statistics then aggregate
@@ -246,7 +246,7 @@ def user_conversion(fl: DataFrame, stats: DataFrame, top: DataFrame,
 
 
 def activity_features(fl: DataFrame, base: DataFrame | None = None) -> DataFrame:
-    """Counts, duration, gaps, type counts and funnel ratios (F1-F5)."""
+    """Counts, duration, gaps, type counts and funnel ratios."""
     base = base if base is not None else user_base(fl)
     out = (base.join(product_stats(fl).select("user_id", "num_products"), "user_id", "left")
            .join(category_id_count(fl), "user_id", "left")
@@ -268,7 +268,7 @@ def activity_features(fl: DataFrame, base: DataFrame | None = None) -> DataFrame
 
 
 def session_features(fl: DataFrame, base: DataFrame | None = None) -> DataFrame:
-    """Session lengths, purchase timing and repeat views (F6, F7, F10)."""
+    """Session lengths, purchase timing and repeat views."""
     base = base if base is not None else user_base(fl)
     out = (base.select("user_id", "_first", "_first_purchase")
            .join(session_stats(fl), "user_id", "left")
@@ -284,7 +284,7 @@ def session_features(fl: DataFrame, base: DataFrame | None = None) -> DataFrame:
 
 def category_features(fl: DataFrame, base: DataFrame | None = None,
                       level1: DataFrame | None = None) -> DataFrame:
-    """Top category, entropy, level-2 depth, price statistics and shares (F8, F9, F11, F16-F18)."""
+    """Top category, entropy, level-2 depth, price statistics and shares."""
     base = base if base is not None else user_base(fl)
     level1 = level1 if level1 is not None else level1_stats(fl)
     out = base.join(level1, "user_id", "left").join(level2_stats(fl), "user_id", "left")
@@ -311,7 +311,7 @@ def conversion_features(fl: DataFrame, base: DataFrame | None = None,
 
 
 def event_features(fl: DataFrame) -> DataFrame:
-    """All 46 columns, nulls filled (F19). Persist ``fl`` first when it is reused."""
+    """All 46 columns, nulls filled. Persist ``fl`` first when it is reused."""
     base = user_base(fl)
     level1 = level1_stats(fl)
     act = activity_features(fl, base)

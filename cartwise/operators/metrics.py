@@ -28,7 +28,7 @@ def _predicted(score: str, t: float | Column) -> Column:
 
 def confusion_counts(s: DataFrame, t: float = 0.5, group: list[str] = GROUP,
                      label: str = "actual", score: str = "pred_score") -> DataFrame:
-    """tp, fp, fn, tn per group at threshold t (V1)."""
+    """tp, fp, fn, tn per group at threshold t."""
     pred, y = _predicted(score, t), F.col(label) == 1
     return s.groupBy(*group).agg(
         F.count_if(y & pred).alias("tp"), F.count_if(~y & pred).alias("fp"),
@@ -36,7 +36,7 @@ def confusion_counts(s: DataFrame, t: float = 0.5, group: list[str] = GROUP,
 
 
 def mcc_expr(tp: Column, fp: Column, fn: Column, tn: Column) -> Column:
-    """Matthews correlation in floating point; 0 when a margin is empty (V3)."""
+    """Matthews correlation in floating point; 0 when a margin is empty."""
     d = [c.cast("double") for c in (tp, fp, fn, tn)]
     prod = (d[0] + d[1]) * (d[0] + d[2]) * (d[3] + d[1]) * (d[3] + d[2])
     return F.when(prod > 0, (d[0] * d[3] - d[1] * d[2]) / F.sqrt(prod)).otherwise(0.0)
@@ -54,7 +54,7 @@ def metric_columns(tp: Column, fp: Column, fn: Column, tn: Column) -> dict[str,
 
 
 def classification_metrics(s: DataFrame, t: float = 0.5, group: list[str] = GROUP, **kw) -> DataFrame:
-    """Accuracy, precision, recall, F1 and MCC per group (V2, V3)."""
+    """Accuracy, precision, recall, F1 and MCC per group."""
     cm = confusion_counts(s, t, group, **kw)
     cols = metric_columns(*(F.col(c) for c in ["tp", "fp", "fn", "tn"]))
     return cm.select(*group, *(v.alias(k) for k, v in cols.items()))
@@ -80,7 +80,7 @@ def cumulative_from_top(s: DataFrame, group: list[str] = GROUP, label: str = "ac
 
 
 def roc_auc(s: DataFrame, group: list[str] = GROUP, **kw) -> DataFrame:
-    """Area under the ROC curve, ties counted half; null without both classes (V4)."""
+    """Area under the ROC curve, ties counted half; null without both classes."""
     c = cumulative_from_top(s, group, **kw)
     part = F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2.0)
     agg = c.groupBy(*group).agg(F.sum(part).alias("_area"), F.first("P").alias("P"), F.first("N").alias("N"))
@@ -89,7 +89,7 @@ def roc_auc(s: DataFrame, group: list[str] = GROUP, **kw) -> DataFrame:
 
 
 def average_precision(s: DataFrame, group: list[str] = GROUP, **kw) -> DataFrame:
-    """Step-wise area under the precision-recall curve; null when P = 0 (V5)."""
+    """Step-wise area under the precision-recall curve; null when P = 0."""
     c = cumulative_from_top(s, group, **kw)
     step = F.col("pos").cast("double") * F.col("tp") / (F.col("tp") + F.col("fp"))
     agg = c.groupBy(*group).agg(F.sum(step).alias("_s"), F.first("P").alias("P"))
@@ -98,7 +98,7 @@ def average_precision(s: DataFrame, group: list[str] = GROUP, **kw) -> DataFrame
 
 def log_loss(s: DataFrame, group: list[str] = GROUP, label: str = "actual", score: str = "pred_score",
              eps: float = LOG_LOSS_EPS) -> DataFrame:
-    """Mean cross-entropy with scores clipped to [eps, 1 - eps] (V6)."""
+    """Mean cross-entropy with scores clipped to [eps, 1 - eps]."""
     p = clip(F.col(score), eps, 1.0 - eps)
     y = F.col(label).cast("double")
     ll = -(y * F.log(p) + (1 - y) * F.log(1 - p))
@@ -107,7 +107,7 @@ def log_loss(s: DataFrame, group: list[str] = GROUP, label: str = "actual", scor
 
 def regression_metrics(s: DataFrame, group: list[str] = GROUP, label: str = "actual",
                        score: str = "pred_score") -> DataFrame:
-    """RMSE, MAE and R-squared of the score against the label (V7)."""
+    """RMSE, MAE and R-squared of the score against the label."""
     e = F.col(score) - F.col(label)
     y = F.col(label).cast("double")
     agg = s.groupBy(*group).agg(F.avg(e * e).alias("_mse"), F.avg(F.abs(e)).alias("mae"),
@@ -117,7 +117,7 @@ def regression_metrics(s: DataFrame, group: list[str] = GROUP, label: str = "act
 
 
 def classification_report(s: DataFrame, t: float = 0.5, group: list[str] = GROUP, **kw) -> DataFrame:
-    """Per-class precision, recall, F1 and support with accuracy and averages (V8)."""
+    """Per-class precision, recall, F1 and support with accuracy and averages."""
     cm = confusion_counts(s, t, group, **kw)
     tp, fp, fn, tn = (F.col(c) for c in ["tp", "fp", "fn", "tn"])
 
@@ -150,7 +150,7 @@ def classification_report(s: DataFrame, t: float = 0.5, group: list[str] = GROUP
 
 
 def roc_curve(s: DataFrame, group: list[str] = GROUP, score: str = "pred_score", **kw) -> DataFrame:
-    """(threshold, fpr, tpr) per group from +infinity down every distinct score (V10)."""
+    """(threshold, fpr, tpr) per group from +infinity down every distinct score."""
     c = cumulative_from_top(s, group, score=score, **kw)
     pts = c.select(*group, F.col(score).cast("double").alias("threshold"),
                    ratio(F.col("fp"), F.col("N")).alias("fpr"), ratio(F.col("tp"), F.col("P")).alias("tpr"),
@@ -167,7 +167,7 @@ def roc_curve(s: DataFrame, group: list[str] = GROUP, score: str = "pred_score",
 
 def pr_curve(s: DataFrame, group: list[str] = GROUP, score: str = "pred_score", operating_at: float = 0.5,
              **kw) -> DataFrame:
-    """Precision and recall per distinct score, the prevalence baseline and the operating point (V11)."""
+    """Precision and recall per distinct score, the prevalence baseline and the operating point."""
     c = cumulative_from_top(s, group, score=score, **kw)
     op = (c.filter(F.col(score) >= operating_at).groupBy(*group)
           .agg(F.min(score).alias("_op")))
@@ -195,7 +195,7 @@ def _grid_bucket(score: Column) -> Column:
 
 def threshold_sweep(s: DataFrame, group: list[str] = GROUP, label: str = "actual", score: str = "pred_score",
                     start: int = 0, stop: int = 100) -> DataFrame:
-    """Confusion counts and metrics per group for t = k/100 (V12).
+    """Confusion counts and metrics per group for t = k/100.
 
     Scores are bucketed once to the grid (at most 102 buckets per group);
     each threshold then sums the buckets at or above it.
@@ -221,7 +221,7 @@ def threshold_sweep(s: DataFrame, group: list[str] = GROUP, label: str = "actual
 
 
 def best_mcc_threshold(s: DataFrame, group: list[str] = GROUP, **kw) -> DataFrame:
-    """Per group, the smallest t in 0.01..0.99 with the largest MCC (V13)."""
+    """Per group, the smallest t in 0.01..0.99 with the largest MCC."""
     sweep = threshold_sweep(s, group, start=1, stop=99, **kw)
     best = sweep.groupBy(*group).agg(
         F.max_by(F.struct("threshold", "mcc"), F.struct(F.col("mcc"), (-F.col("threshold")))).alias("_b"))
@@ -230,7 +230,7 @@ def best_mcc_threshold(s: DataFrame, group: list[str] = GROUP, **kw) -> DataFram
 
 def calibration_curve(s: DataFrame, bins: int = 10, group: list[str] = GROUP, label: str = "actual",
                       score: str = "pred_score") -> DataFrame:
-    """Mean score and positive share per quantile bin of the score (V14).
+    """Mean score and positive share per quantile bin of the score.
 
     Bin = number of inner edges strictly below the score, so bins are
     right-closed and repeated edges leave empty bins, which are dropped.
@@ -247,7 +247,7 @@ def calibration_curve(s: DataFrame, bins: int = 10, group: list[str] = GROUP, la
 
 
 def score_histogram(s: DataFrame, bins: int = 50, group: list[str] = GROUP, score: str = "pred_score") -> DataFrame:
-    """Equal-width bins from each group's lowest to highest score, empty bins included (V15)."""
+    """Equal-width bins from each group's lowest to highest score, empty bins included."""
     spark = s.sparkSession
     rng = s.groupBy(*group).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
     same = F.col("_lo") == F.col("_hi")
@@ -268,7 +268,7 @@ def score_histogram(s: DataFrame, bins: int = 50, group: list[str] = GROUP, scor
 def score_sample(s: DataFrame, n: int = 555, seed: int = 42, bins: int = 45, t: float = 0.5,
                  group: list[str] = GROUP, key: str = "user_id", label: str = "actual",
                  score: str = "pred_score") -> DataFrame:
-    """Per group, the ``n`` keys with the smallest (seeded hash, key), with score bin and error flag (V16).
+    """Per group, the ``n`` keys with the smallest (seeded hash, key), with score bin and error flag.
 
     The n-th smallest key per group is found by counting (no window over a
     group), then rows at or below it are kept.
@@ -305,7 +305,7 @@ def binned_roc_auc(s: DataFrame, bins: int = 1 << 20, group: list[str] = GROUP,
 
 
 def evaluate(s: DataFrame, t: float = 0.5, group: list[str] = GROUP, digits: int = 4, **kw) -> DataFrame:
-    """The eight leaderboard metrics per group, rounded (V9)."""
+    """The eight leaderboard metrics per group, rounded."""
     cm = classification_metrics(s, t, group, **kw)
     out = (cm.join(roc_auc(s, group, **kw), group, "inner")
            .join(average_precision(s, group, **kw).withColumnRenamed("average_precision", "pr_auc"), group, "inner")
@@ -315,7 +315,7 @@ def evaluate(s: DataFrame, t: float = 0.5, group: list[str] = GROUP, digits: int
 
 
 def leaderboard(metrics: DataFrame, runs: DataFrame) -> DataFrame:
-    """Metrics with each run's model and feature set, ordered by model, feature set, run (V17)."""
+    """Metrics with each run's model and feature set, ordered by model, feature set, run."""
     j = metrics.join(runs.select("run_id", "model", "feature_set"), "run_id", "left")
     return j.select("run_id", "model", "feature_set", "accuracy", "precision", "recall", "f1", "roc_auc",
                     "pr_auc", "mcc", "log_loss").orderBy("model", "feature_set", "run_id")
@@ -325,14 +325,14 @@ HIGHER_IS_BETTER = ["accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc"
 
 
 def metrics_long(board: DataFrame) -> DataFrame:
-    """One row per (run, metric) (V19)."""
+    """One row per (run, metric)."""
     names = HIGHER_IS_BETTER + ["log_loss"]
     return board.select("run_id", "model", "feature_set", F.inline(F.array(*(
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("score")) for m in names))))
 
 
 def best_per_metric(board: DataFrame) -> DataFrame:
-    """The best run per metric; ties to the first by model, feature set, run_id (V18)."""
+    """The best run per metric; ties to the first by model, feature set, run_id."""
     long = metrics_long(board)
     signed = F.when(F.col("metric") == "log_loss", -F.col("score")).otherwise(F.col("score"))
     w = Window.partitionBy("metric").orderBy(signed.desc(), "model", "feature_set", "run_id")
@@ -350,6 +350,6 @@ def best_within_model(board: DataFrame) -> DataFrame:
 
 
 def model_profile(board: DataFrame) -> DataFrame:
-    """Runs and the mean of seven metrics per model (V20)."""
+    """Runs and the mean of seven metrics per model."""
     return board.groupBy("model").agg(F.count("*").alias("runs"),
                                       *(F.avg(c).alias(c) for c in HIGHER_IS_BETTER))

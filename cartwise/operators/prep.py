@@ -1,4 +1,4 @@
-"""Splitting and feature preparation (P1-P14).
+"""Splitting and feature preparation.
 
 Every fitted statistic is computed on the training rows only and then
 applied to all rows. Fitted state (quantile caps, medians, means, scales,
@@ -26,7 +26,7 @@ TRAIN, TEST = "train", "test"
 def stratified_split(u: DataFrame, label: str = "purchased", key: str = "user_id", test_size: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """Seeded, stratified split: per class of n rows, the round(test_size * n) rows with
-    the smallest (h(key), key) are ``test`` (P1).
+    the smallest (h(key), key) are ``test``.
 
     The cut-off key of each class is an order statistic found by counting,
     so no task holds a whole class. Fails when the label is missing.
@@ -58,13 +58,13 @@ def stratified_split(u: DataFrame, label: str = "purchased", key: str = "user_id
 
 
 def split_summary(df: DataFrame, feature_count: int, label: str = "purchased") -> DataFrame:
-    """Rows, feature count and positive rate per split (P2)."""
+    """Rows, feature count and positive rate per split."""
     return df.groupBy("split").agg(F.count("*").alias("rows"), F.lit(feature_count).cast("int").alias("features"),
                                    F.avg(F.col(label).cast("double")).alias("positive_rate"))
 
 
 def drop_leaky_features(df: DataFrame) -> DataFrame:
-    """Drop the label-derived user columns and the leaky and redundant event features (P3)."""
+    """Drop the label-derived user columns and the leaky and redundant event features."""
     drop = [c for c in LABEL_DERIVED_USER_COLUMNS + LEAKY_FEATURES + REDUNDANT_FEATURES if c in df.columns]
     return df.drop(*drop)
 
@@ -89,7 +89,7 @@ class Caps:
 
 
 def fit_caps(train: DataFrame, cols: list[str], lower_q: float = 0.01, upper_q: float = 0.99) -> Caps:
-    """Quantile caps fitted on training rows (P5)."""
+    """Quantile caps fitted on training rows."""
     missing = [c for c in cols if c not in train.columns]
     if missing:
         raise ValueError(f"unknown columns to cap: {missing}")
@@ -117,7 +117,7 @@ class Scaling:
 
 
 def fit_scaling(train: DataFrame, cols: list[str], ddof: int = 0, impute: bool = True) -> Scaling:
-    """Median imputation then z-scores, fitted on training rows (P7, P9).
+    """Median imputation then z-scores, fitted on training rows.
 
     ``ddof`` 0 uses the population std, 1 the sample std; a zero std scales
     by 1. With ``impute`` False nulls are left for the caller (mean and std
@@ -145,7 +145,7 @@ def fit_scaling(train: DataFrame, cols: list[str], ddof: int = 0, impute: bool =
 
 
 def class_weights(train: DataFrame, label: str = "purchased") -> DataFrame:
-    """Balanced weights n / (2 n_c) and the positive weight n_0 / max(n_1, 1) (P13)."""
+    """Balanced weights n / (2 n_c) and the positive weight n_0 / max(n_1, 1)."""
     counts = train.groupBy(label).agg(F.count("*").alias("train_rows"))
     tot = counts.agg(F.sum("train_rows").alias("_n"),
                      F.sum(F.when(F.col(label) == 0, F.col("train_rows")).otherwise(0)).alias("_n0"),
@@ -206,7 +206,7 @@ def pair_correlations(train: DataFrame, cols: list[str]) -> dict[tuple[str, str]
 
 
 def prune_correlated(train: DataFrame, cols: list[str], threshold: float = 0.95) -> DataFrame:
-    """Keep a column unless an earlier column (kept or dropped) has abs(r) > threshold (P6)."""
+    """Keep a column unless an earlier column (kept or dropped) has abs(r) > threshold."""
     r = pair_correlations(train, cols)
     rows = []
     for i, c in enumerate(cols):
@@ -222,13 +222,13 @@ def fit_vocabulary(train: DataFrame, col: str) -> list[str]:
 
 
 def one_hot(df: DataFrame, col: str, vocab: list[str], out: str = "one_hot") -> DataFrame:
-    """An int array with one element per vocabulary value; unseen values give all zeros (P10)."""
+    """An int array with one element per vocabulary value; unseen values give all zeros."""
     arr = F.array(*((F.col(col) == F.lit(v)).cast("int") for v in vocab)) if vocab else F.array().cast("array<int>")
     return df.withColumn(out, F.coalesce(arr, F.array(*(F.lit(0) for _ in vocab))) if vocab else arr)
 
 
 def ordinal_encode(df: DataFrame, col: str, vocab: list[str], out: str = "code") -> DataFrame:
-    """Codes from 0 in vocabulary order; unseen values get -1 (P11)."""
+    """Codes from 0 in vocabulary order; unseen values get -1."""
     spark = df.sparkSession
     table = spark.createDataFrame([(v, i) for i, v in enumerate(vocab)], "_v string, _code int")
     j = df.join(F.broadcast(table), df[col] == table["_v"], "left")
@@ -236,13 +236,13 @@ def ordinal_encode(df: DataFrame, col: str, vocab: list[str], out: str = "code")
 
 
 def first_seen_vocabulary(train: DataFrame, col: str, order_by: str = "user_id") -> list[str]:
-    """Values ordered by their smallest ``order_by`` among training rows (P12)."""
+    """Values ordered by their smallest ``order_by`` among training rows."""
     firsts = train.groupBy(col).agg(F.min(order_by).alias("_first")).orderBy("_first", col).collect()
     return [r[col] for r in firsts if r[col] is not None]
 
 
 def vocab_encode(df: DataFrame, col: str, vocab: list[str], out: str = "code") -> DataFrame:
-    """Codes from 1 in vocabulary order; unseen values get 0 (P12)."""
+    """Codes from 1 in vocabulary order; unseen values get 0."""
     spark = df.sparkSession
     table = spark.createDataFrame([(v, i + 1) for i, v in enumerate(vocab)], "_v string, _code int")
     j = df.join(F.broadcast(table), df[col] == table["_v"], "left")
@@ -252,7 +252,7 @@ def vocab_encode(df: DataFrame, col: str, vocab: list[str], out: str = "code") -
 
 def assemble(df: DataFrame, scaling: Scaling, numeric: list[str], one_hot_col: str | None = None,
              out: str = "features") -> DataFrame:
-    """One double array per row: scaled numerics then the one-hot elements (P14)."""
+    """One double array per row: scaled numerics then the one-hot elements."""
     parts = F.array(*(scaling.column(c) for c in numeric))
     if one_hot_col:
         parts = F.concat(parts, F.transform(F.col(one_hot_col), lambda x: x.cast("double")))

@@ -34,7 +34,7 @@ def user_table_events(raw: DataFrame) -> DataFrame:
 
 
 def user_aggregates(ev: DataFrame) -> DataFrame:
-    """Per-user counts, price and hour statistics (U1, U4, U5, U6), before fills."""
+    """Per-user counts, price and hour statistics, before fills."""
     hour = utc_hour(F.col("event_time"))
     weekday_bit = F.pow(F.lit(2), utc_weekday(F.col("event_time"))).cast("int")
     return (ev.groupBy("user_id").agg(
@@ -54,7 +54,7 @@ def user_aggregates(ev: DataFrame) -> DataFrame:
 
 
 def finish_user_table(agg: DataFrame) -> DataFrame:
-    """Derived columns (U2, U3, U7), null → 0, and the fixed column order."""
+    """Derived columns, null → 0, and the fixed column order."""
     views, carts, purchases = F.col("total_views"), F.col("total_carts"), F.col("total_purchases")
     out = agg.select(
         "*",
@@ -80,7 +80,7 @@ def finish_user_table(agg: DataFrame) -> DataFrame:
 
 
 def user_table(raw: DataFrame) -> DataFrame:
-    """The 20-column user table from the raw event log (U8)."""
+    """The 20-column user table from the raw event log."""
     return finish_user_table(user_aggregates(user_table_events(raw)))
 
 
