@@ -62,6 +62,30 @@ def collapse_rare(ev: DataFrame, cols: list[str] | None = None, min_frac: float
     return out
 
 
+def keep_finite(df: DataFrame, col: str) -> DataFrame:
+    """Rows where ``col`` is set, finite and not negative (NaN and infinities drop out)."""
+    c = F.col(col)
+    return df.filter((c >= 0) & (c < float("inf")))
+
+
+def select_by_type(df: DataFrame, kind: str = "numeric", exclude: list[str] | None = None) -> DataFrame:
+    """The numeric or the non-numeric columns of ``df``, in schema order, minus ``exclude``."""
+    from pyspark.sql.types import NumericType
+    exclude = set(exclude or [])
+    want_numeric = kind == "numeric"
+    cols = [f.name for f in df.schema.fields
+            if isinstance(f.dataType, NumericType) == want_numeric and f.name not in exclude]
+    return df.select(*cols)
+
+
+def fill_features(df: DataFrame, key: str = "user_id", category: str = "top_category") -> DataFrame:
+    """Numeric nulls become 0 and the category becomes ``unknown``; the key is left alone."""
+    from pyspark.sql.types import NumericType
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name != key]
+    out = df.fillna(0, subset=numeric)
+    return out.fillna({category: "unknown"}) if category in df.columns else out
+
+
 def order_events(ev: DataFrame) -> DataFrame:
     """Sort by user then time (null times last); the other columns break ties so reruns agree."""
     rest = [c for c in ev.columns if c not in ("user_id", "event_time")]

@@ -144,6 +144,21 @@ def fit_scaling(train: DataFrame, cols: list[str], ddof: int = 0, impute: bool =
     return Scaling({c: stats[c] for c in cols if c in stats})
 
 
+def fit_modes(train: DataFrame, cols: list[str]) -> dict[str, str | None]:
+    """Most frequent training value per categorical column, smallest on ties."""
+    row = train.agg(*(F.mode(c, deterministic=True).alias(c) for c in cols)).collect()[0]
+    return {c: row[c] for c in cols}
+
+
+def impute_mode(df: DataFrame, modes: dict[str, str | None]) -> DataFrame:
+    """Categorical nulls become the fitted training mode."""
+    out = df
+    for c, v in modes.items():
+        if v is not None:
+            out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
+    return out
+
+
 def class_weights(train: DataFrame, label: str = "purchased") -> DataFrame:
     """Balanced weights n / (2 n_c) and the positive weight n_0 / max(n_1, 1)."""
     counts = train.groupBy(label).agg(F.count("*").alias("train_rows"))

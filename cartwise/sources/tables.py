@@ -95,3 +95,10 @@ def read_scored_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "model_runs"), MODEL_RUNS_SCHEMA)
+
+
+def export_predictions(scored: DataFrame, path: str, feature_cols: list[str] | None = None,
+                       key: str = "user_id") -> None:
+    """Write ``actual, pred_score, pred_label`` with the key (and features if given), replacing earlier output."""
+    cols = [key, "actual", "pred_score", "pred_label", *(feature_cols or [])]
+    write_table(scored.select(*cols), path)

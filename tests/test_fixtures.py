@@ -213,3 +213,26 @@ def test_approximate_jobs_stay_within_bounds(spark):
     assert desc.keys() == adesc.keys()
     for k in desc:
         assert adesc[k]["count"] == desc[k]["count"] and adesc[k]["max"] == desc[k]["max"]
+
+
+def test_joins_and_small_helpers(spark):
+    from cartwise.operators import joins as J
+    from cartwise.operators.cleaning import fill_features, keep_finite, select_by_type
+    from cartwise.operators.prep import fit_modes, impute_mode
+    left = spark.createDataFrame([(1, 5.0), (2, None), (3, float("nan"))], "user_id long, avg_price double")
+    right = spark.createDataFrame([(1, 7.0, "a"), (1, 8.0, "b")], "user_id long, avg_price double, top_category string")
+    j = J.join_features(left, right)
+    assert set(j.columns) == {"user_id", "avg_price", "avg_price_event", "top_category"}
+    assert j.count() == 4
+    assert keep_finite(left, "avg_price").count() == 1
+    assert select_by_type(right, "numeric", ["user_id"]).columns == ["avg_price"]
+    filled = fill_features(left.join(right.select("user_id", "top_category"), "user_id", "left")).collect()
+    assert all(r["top_category"] is not None for r in filled)
+    cats = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "c string")
+    modes = fit_modes(cats, ["c"])
+    assert modes == {"c": "a"}
+    assert impute_mode(cats, modes).filter("c IS NULL").count() == 0
+    stats = spark.createDataFrame([("x", 0.5)], "category_level1 string, r double")
+    ev = spark.createDataFrame([("x",), ("y",)], "level string")
+    looked = {r["level"]: r["r"] for r in J.lookup_category_stats(ev, stats, "level").collect()}
+    assert looked == {"x": 0.5, "y": None}
