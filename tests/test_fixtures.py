@@ -236,3 +236,25 @@ def test_joins_and_small_helpers(spark):
     ev = spark.createDataFrame([("x",), ("y",)], "level string")
     looked = {r["level"]: r["r"] for r in J.lookup_category_stats(ev, stats, "level").collect()}
     assert looked == {"x": 0.5, "y": None}
+
+
+def test_prune_correlated_matches_numpy(spark):
+    import os
+
+    from cartwise.operators.prep import prune_correlated
+    from cartwise.plans.prep import selection_frame
+    from cartwise.schema import SELECTION_CANDIDATES
+    from tests.conftest import data_root
+    frame = selection_frame(spark, os.path.join(data_root(), "sf0.01"))
+    pdf = frame.select(*SELECTION_CANDIDATES).toPandas().astype(float)
+    x = pdf.to_numpy()
+    std = x.std(axis=0)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        r = np.corrcoef(x, rowvar=False)
+    expected = {}
+    for i, c in enumerate(SELECTION_CANDIDATES):
+        first = next((SELECTION_CANDIDATES[j] for j in range(i)
+                      if std[i] > 0 and std[j] > 0 and abs(r[j, i]) > 0.95), None)
+        expected[c] = first
+    got = {row["column_name"]: row["dropped_for"] for row in prune_correlated(frame, SELECTION_CANDIDATES).collect()}
+    assert got == expected
