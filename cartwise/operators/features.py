@@ -7,7 +7,8 @@ category id with 0 and session with ``unknown_session``.
 Every block is a plain aggregation keyed by the user (or by the user and one
 more column, then by the user), so each shuffle is preceded by map-side
 partial aggregation and a shopper holding a large share of the log never
-lands whole on one task. Event gaps need consecutive times; they are taken
+lands whole on one task. The five (user, key) statistics share one pass:
+``keyed_counts`` counts rows per (user, kind, value) once for all kinds. Event gaps need consecutive times; they are taken
 inside (user, hour) buckets and between consecutive non-empty buckets, so
 no window holds more than one user-hour of rows.
 """
@@ -143,52 +144,6 @@ def _seconds(a: str, b: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.col(a), F.col(b)) / 1e6
 
 
-def session_stats(fl: DataFrame) -> DataFrame:
-    """Rows per (user, session), then their mean, max, sample std and median."""
-    per = fl.groupBy("user_id", "user_session").agg(F.count("*").alias("_len"))
-    n = F.col("_len")
-    return per.groupBy("user_id").agg(
-        F.count("*").alias("num_sessions"), F.avg(n).alias("avg_session_len"),
-        F.max(n).alias("max_session_len"), F.stddev_samp(n).alias("std_session_len"),
-        F.median(n).alias("median_session_len"))
-
-
-def product_stats(fl: DataFrame) -> DataFrame:
-    """Distinct products and repeat views per (user, product)."""
-    per = (fl.filter(F.col("product_id").isNotNull())
-           .groupBy("user_id", "product_id")
-           .agg(_count_type("view").alias("_views")))
-    v = F.when(F.col("_views") > 0, F.col("_views"))
-    return per.groupBy("user_id").agg(
-        F.count("*").alias("num_products"), F.avg(v).alias("avg_repeat_view"),
-        F.max(v).alias("max_repeat_view"), F.median(v).alias("median_repeat_view"))
-
-
-def category_id_count(fl: DataFrame) -> DataFrame:
-    """Distinct (filled) category ids per user."""
-    per = fl.groupBy("user_id", "category_id").agg(F.count("*").alias("_n"))
-    return per.groupBy("user_id").agg(F.count("*").alias("num_categories"))
-
-
-def level1_stats(fl: DataFrame) -> DataFrame:
-    """Top level-1 category (ties: smallest in code-point order) and entropy."""
-    per = fl.groupBy("user_id", "category_level1").agg(F.count("*").alias("_n"))
-    agg = per.groupBy("user_id").agg(
-        F.min_by("category_level1", F.struct((-F.col("_n")).alias("neg"), F.col("category_level1"))).alias("top_category"),
-        F.sum("_n").alias("_total"), F.collect_list("_n").alias("_counts"))
-    total = F.col("_total").cast("double")
-    entropy = F.aggregate("_counts", F.lit(0.0),
-                          lambda acc, c: acc - (c / total) * F.log(c / total + F.lit(1e-9)))
-    return agg.select("user_id", "top_category", entropy.alias("entropy"))
-
-
-def level2_stats(fl: DataFrame) -> DataFrame:
-    """Rows per (user, level 2): their mean and max."""
-    per = fl.groupBy("user_id", "category_level2").agg(F.count("*").alias("_n"))
-    return per.groupBy("user_id").agg(F.avg("_n").alias("avg_l2_category_count"),
-                                      F.max("_n").alias("max_l2_category_count"))
-
-
 def category_conversion(fl: DataFrame, alpha: float = SMOOTHING_ALPHA) -> DataFrame:
     """Per level-1 category with a view: view and purchase rows, raw and smoothed rate.
 
@@ -245,12 +200,65 @@ def user_conversion(fl: DataFrame, stats: DataFrame, top: DataFrame,
     return agg.join(top_rate, "user_id", "full_outer")
 
 
-def activity_features(fl: DataFrame, base: DataFrame | None = None) -> DataFrame:
+KEYED_KINDS = {
+    "product": "product_id",
+    "category_id": "category_id",
+    "session": "user_session",
+    "level1": "category_level1",
+    "level2": "category_level2",
+}
+
+
+def keyed_counts(fl: DataFrame) -> DataFrame:
+    """Rows and view rows per (user, kind, value) for the five per-user keys, in one pass.
+
+    Each row emits one (kind, value) pair per key; a single aggregation
+    counts them (map-side first), so the log is read and shuffled once for
+    all the distinct counts and per-key statistics of the feature table.
+    """
+    pairs = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(c).cast("string").alias("value"))
+                      for k, c in KEYED_KINDS.items()))
+    exploded = fl.select("user_id", (F.col("event_type") == "view").alias("_is_view"), F.inline(pairs))
+    exploded = exploded.filter(F.col("value").isNotNull())
+    return exploded.groupBy("user_id", "kind", "value").agg(
+        F.count("*").alias("n"), F.count_if(F.col("_is_view")).alias("views"))
+
+
+def user_key_stats(fl: DataFrame) -> DataFrame:
+    """Per user: distinct products, categories and sessions, session lengths, repeat
+    views, top level-1 category and entropy, level-2 depth - one aggregation over
+    ``keyed_counts``."""
+    kc = keyed_counts(fl)
+    kind, n = F.col("kind"), F.col("n")
+
+    def of(k: str, value=None):
+        return F.when(kind == k, n if value is None else value)
+
+    rv = F.when((kind == "product") & (F.col("views") > 0), F.col("views"))
+    l1_total = F.sum(of("level1"))
+    agg = kc.groupBy("user_id").agg(
+        F.count(of("product")).alias("num_products"),
+        F.avg(rv).alias("avg_repeat_view"), F.max(rv).alias("max_repeat_view"),
+        F.median(rv).alias("median_repeat_view"),
+        F.count(of("category_id")).alias("num_categories"),
+        F.count(of("session")).alias("num_sessions"),
+        F.avg(of("session")).alias("avg_session_len"), F.max(of("session")).alias("max_session_len"),
+        F.stddev_samp(of("session")).alias("std_session_len"), F.median(of("session")).alias("median_session_len"),
+        F.min_by(of("level1", F.col("value")),
+                 of("level1", F.struct((-n).alias("neg"), F.col("value")))).alias("top_category"),
+        l1_total.alias("_l1_total"), F.collect_list(of("level1")).alias("_l1_counts"),
+        F.avg(of("level2")).alias("avg_l2_category_count"), F.max(of("level2")).alias("max_l2_category_count"))
+    total = F.col("_l1_total").cast("double")
+    entropy = F.aggregate("_l1_counts", F.lit(0.0),
+                          lambda acc, c: acc - (c / total) * F.log(c / total + F.lit(1e-9)))
+    return agg.withColumn("entropy", entropy).drop("_l1_total", "_l1_counts")
+
+
+def activity_features(fl: DataFrame, base: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Counts, duration, gaps, type counts and funnel ratios."""
     base = base if base is not None else user_base(fl)
-    out = (base.join(product_stats(fl).select("user_id", "num_products"), "user_id", "left")
-           .join(category_id_count(fl), "user_id", "left")
-           .join(session_stats(fl).select("user_id", "num_sessions"), "user_id", "left")
+    keys = keys if keys is not None else user_key_stats(fl)
+    out = (base.join(keys.select("user_id", "num_products", "num_categories", "num_sessions"), "user_id", "left")
            .join(gap_stats(fl), "user_id", "left"))
     view, cart, buy, rem, tot = (F.col(c) for c in ["view", "cart", "purchase", "remove_from_cart", "total_events"])
     return out.select(
@@ -267,12 +275,11 @@ def activity_features(fl: DataFrame, base: DataFrame | None = None) -> DataFrame
         safe_divide(buy, tot).alias("purchase_per_event"))
 
 
-def session_features(fl: DataFrame, base: DataFrame | None = None) -> DataFrame:
+def session_features(fl: DataFrame, base: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Session lengths, purchase timing and repeat views."""
     base = base if base is not None else user_base(fl)
-    out = (base.select("user_id", "_first", "_first_purchase")
-           .join(session_stats(fl), "user_id", "left")
-           .join(product_stats(fl), "user_id", "left"))
+    keys = keys if keys is not None else user_key_stats(fl)
+    out = base.select("user_id", "_first", "_first_purchase").join(keys, "user_id", "left")
     ttfp = _seconds("_first", "_first_purchase")
     fast = F.when(F.col("_first_purchase").isNotNull() & (ttfp < FAST_PURCHASE_SECONDS), 1).otherwise(0)
     return out.select(
@@ -282,12 +289,12 @@ def session_features(fl: DataFrame, base: DataFrame | None = None) -> DataFrame:
         _zero("avg_repeat_view"), _zero("max_repeat_view", "long"), _zero("median_repeat_view"))
 
 
-def category_features(fl: DataFrame, base: DataFrame | None = None,
-                      level1: DataFrame | None = None) -> DataFrame:
+def category_features(fl: DataFrame, base: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Top category, entropy, level-2 depth, price statistics and shares."""
     base = base if base is not None else user_base(fl)
-    level1 = level1 if level1 is not None else level1_stats(fl)
-    out = base.join(level1, "user_id", "left").join(level2_stats(fl), "user_id", "left")
+    keys = keys if keys is not None else user_key_stats(fl)
+    out = base.join(keys.select("user_id", "top_category", "entropy", "avg_l2_category_count",
+                                "max_l2_category_count"), "user_id", "left")
     return out.select(
         "user_id", F.coalesce(F.col("top_category"), F.lit("unknown")).alias("top_category"),
         _zero("entropy"), _zero("avg_l2_category_count"), _zero("max_l2_category_count", "long"),
@@ -301,22 +308,22 @@ CONVERSION_COLUMNS = ["user_avg_category_conversion", "user_max_category_convers
                       "high_conversion_category_ratio"]
 
 
-def conversion_features(fl: DataFrame, base: DataFrame | None = None,
-                        level1: DataFrame | None = None) -> DataFrame:
+def conversion_features(fl: DataFrame, base: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Conversion-rate statistics of the viewed categories and the top category."""
     users = (base if base is not None else user_base(fl)).select("user_id")
-    level1 = level1 if level1 is not None else level1_stats(fl)
-    conv = user_conversion(fl, category_conversion(fl), level1.select("user_id", "top_category"))
+    keys = keys if keys is not None else user_key_stats(fl)
+    top = keys.select("user_id", "top_category")
+    conv = user_conversion(fl, category_conversion(fl), top)
     return users.join(conv, "user_id", "left").select("user_id", *(_zero(c) for c in CONVERSION_COLUMNS))
 
 
 def event_features(fl: DataFrame) -> DataFrame:
     """All 46 columns, nulls filled. Persist ``fl`` first when it is reused."""
     base = user_base(fl)
-    level1 = level1_stats(fl)
-    act = activity_features(fl, base)
-    ses = session_features(fl, base)
-    cat = category_features(fl, base, level1)
-    conv = conversion_features(fl, base, level1)
+    keys = user_key_stats(fl)
+    act = activity_features(fl, base, keys)
+    ses = session_features(fl, base, keys)
+    cat = category_features(fl, base, keys)
+    conv = conversion_features(fl, base, keys)
     joined = act.join(ses, "user_id").join(cat, "user_id").join(conv, "user_id")
     return joined.select(*EVENT_FEATURE_COLUMNS)

@@ -31,7 +31,9 @@ INT_MODEL_COLUMNS = {"has_carted", "high_activity", "multi_category"}
 def _feature_tables(spark: SparkSession, data_dir: str):
     fl = stored_feature_log(spark, data_dir)
     base = FE.user_base(fl)
-    return (FE.activity_features(fl, base), FE.session_features(fl, base), FE.category_features(fl, base))
+    keys = FE.user_key_stats(fl)
+    return (FE.activity_features(fl, base, keys), FE.session_features(fl, base, keys),
+            FE.category_features(fl, base, keys))
 
 
 def user_feature_table(spark: SparkSession, data_dir: str, u: DataFrame | None = None) -> DataFrame:
