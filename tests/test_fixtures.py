@@ -258,3 +258,44 @@ def test_prune_correlated_matches_numpy(spark):
         expected[c] = first
     got = {row["column_name"]: row["dropped_for"] for row in prune_correlated(frame, SELECTION_CANDIDATES).collect()}
     assert got == expected
+
+
+def test_l1_selection_reaches_the_optimum(spark):
+    import os
+
+    from cartwise.plans.modeling import _kept_candidates, _l1
+    from tests.conftest import data_root
+    frame, kept, _ = _kept_candidates(spark, os.path.join(data_root(), "sf0.01"))
+    got = {r["feature"]: r["coefficient"] for r in _l1(spark, frame, kept).collect()}
+    pdf = frame.select("purchased", *kept).toPandas()
+    y = pdf["purchased"].to_numpy(float)
+    x = pdf[kept].to_numpy(float)
+    sd = x.std(axis=0)
+    x = (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1.0)
+    n, n1 = len(y), y.sum()
+    w = np.where(y == 1, n / (2 * n1), n / (2 * (n - n1)))
+    c = 0.05
+
+    def objective(beta, b):
+        z = x @ beta + b
+        return np.abs(beta).sum() + c * np.sum(w * (np.logaddexp(0, z) - y * z))
+
+    # Plain proximal gradient (FISTA) on the same objective.
+    lip = c * 0.25 * np.sum(w[:, None] * np.column_stack([x, np.ones(n)]) ** 2)
+    step = 1.0 / lip
+    beta, b = np.zeros(x.shape[1]), 0.0
+    vb, vc, t = beta.copy(), b, 1.0
+    for _ in range(20000):
+        z = x @ vb + vc
+        g = c * w * (1 / (1 + np.exp(-z)) - y)
+        nb = vb - step * (x.T @ g)
+        nb = np.sign(nb) * np.maximum(np.abs(nb) - step, 0.0)
+        nc = vc - step * g.sum()
+        t2 = (1 + math.sqrt(1 + 4 * t * t)) / 2
+        vb, vc = nb + (t - 1) / t2 * (nb - beta), nc + (t - 1) / t2 * (nc - b)
+        beta, b, t = nb, nc, t2
+    spark_beta = np.array([got[k] for k in kept])
+    # The intercept is not reported; take the best one for the Spark coefficients.
+    grid = np.linspace(b - 2, b + 2, 4001)
+    spark_obj = min(objective(spark_beta, bb) for bb in grid)
+    assert spark_obj <= objective(beta, b) * (1 + 1e-3) + 1e-6
