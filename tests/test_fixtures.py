@@ -299,3 +299,27 @@ def test_l1_selection_reaches_the_optimum(spark):
     grid = np.linspace(b - 2, b + 2, 4001)
     spark_obj = min(objective(spark_beta, bb) for bb in grid)
     assert spark_obj <= objective(beta, b) * (1 + 1e-3) + 1e-6
+
+
+def test_ordered_helpers_do_not_depend_on_blocks_or_partitions(spark):
+    from cartwise.operators.ordered import row_ranks, value_ranks
+    rng = np.random.default_rng(11)
+    vals = rng.integers(0, 50, 2000)
+    df = spark.createDataFrame([(int(i % 3), int(i), float(v)) for i, v in enumerate(vals)], "g int, k long, v double")
+    base = sorted(map(tuple, exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["g"], blocks=64).collect()))
+    for blocks, parts in [(2, 1), (7, 5), (200, 13)]:
+        again = exact_quantiles(df.repartition(parts), "v", [0.1, 0.5, 0.9], ["g"], blocks=blocks)
+        assert sorted(map(tuple, again.collect())) == base
+    expected = {}
+    for g in range(3):
+        vs = np.sort(vals[np.arange(2000) % 3 == g].astype(float))
+        for q in (0.1, 0.5, 0.9):
+            expected[(g, q)] = float(np.quantile(vs, q))
+    for r in base:
+        assert r[3] == pytest.approx(expected[(r[0], r[2])])
+    ranks = {r["k"]: r["rank"] for r in row_ranks(df, ["g"], "k", blocks=5).collect()}
+    for g in range(3):
+        ks = sorted(i for i in range(2000) if i % 3 == g)
+        assert [ranks[k] for k in ks] == list(range(1, len(ks) + 1))
+    vr = value_ranks(df, "v", ["g"], blocks=4).collect()
+    assert sum(r["cnt"] for r in vr) == 2000
