@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -35,21 +36,27 @@ def build_session(master: str | None = None, app_name: str = "cartwise",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets its own.
 
-    Raises if the session has none: writing job output to a folder that only
-    one machine sees would lose it when that machine goes away.
+    Raises on a cluster that names none: output in a folder that only one
+    machine sees would be lost when that machine goes away.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        root = sc_dir if sc_dir else None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can reach (for example an object-store or HDFS path)")
-    return root.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every "
+                "executor can reach (for example an object-store or HDFS path)")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="cartwise-"))
+    return context.getCheckpointDir()
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, or the session's own."""
+    own = ensure_checkpoint_dir(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/")
 
 
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
