@@ -24,7 +24,7 @@ SYMBOL_BITS = 16
 SAMPLE_DOCS = 400
 CALIBRATION_SHARE = 4  # one in so many of them only sets the rejection level
 DISCOUNT = 0.75
-SLICE_CHARS = 1 << 20  # characters scored at once; longer texts are scored in slices
+SLICE_CHARS = 1 << 19  # characters scored at once; longer texts are scored in slices
 PRIOR_CHARS = 200  # short texts lean on the average by this weight when judged for rejection
 SLACK = 2.5  # rejection lies this far beyond the worst labelled text, times its distance from the mean
 UNKNOWN = "und"
