@@ -375,8 +375,8 @@ def unmatched_keys(left: DataFrame, right: DataFrame, key: str = "user_id", n: i
     return lo.unionByName(ro).withColumnRenamed("_key", "key")
 
 
-def missing_after_join(left: DataFrame, right: DataFrame, key: str = "user_id", n: int = 10) -> DataFrame:
-    """Null share of each right-side column after a left join; the ``n`` highest.
+def missing_after_join(left: DataFrame, right: DataFrame, key: str = "user_id") -> DataFrame:
+    """Null share of every right-side column after a left join, highest first.
 
     Right-side columns that clash with left names are read from the right side.
     """
@@ -385,7 +385,7 @@ def missing_after_join(left: DataFrame, right: DataFrame, key: str = "user_id",
     j = left.select(key).join(r, key, "left")
     prof = null_profile(j, [f"_r_{c}" for c in rcols])
     prof = prof.withColumn("column_name", F.regexp_replace("column_name", "^_r_", ""))
-    return prof.orderBy(F.col("null_share").desc(), "column_name").limit(n)
+    return prof.orderBy(F.col("null_share").desc(), "column_name")
 
 
 def key_sets(a: DataFrame, b: DataFrame, key: str = "user_id", a_name: str = "in_a",

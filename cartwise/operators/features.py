@@ -163,28 +163,16 @@ def category_conversion(fl: DataFrame, alpha: float = SMOOTHING_ALPHA) -> DataFr
                     ((p + F.lit(alpha) * g) / (v + F.lit(alpha))).alias("cat_conversion_rate_smooth")))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` collected and re-created for broadcast when it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned as it is, and the join that uses
-    it shuffles instead of broadcasting.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
 def user_conversion(fl: DataFrame, stats: DataFrame, top: DataFrame,
                     q: float = HIGH_CONVERSION_QUANTILE) -> DataFrame:
     """Per user, statistics of the smoothed rate over the user's view rows.
 
-    Each view row looks up its category's rate in the broadcast category
-    table (map-side, no shuffle); the per-user statistics then aggregate
+    Each view row looks up its category's rate; Spark broadcasts the category
+    table if its measured size allows. The per-user statistics then aggregate
     partially before the shuffle on user_id.
     """
-    small = bounded_broadcast(stats.select("category_level1", F.col("cat_conversion_rate_smooth").alias("_r"),
-                                           F.col("cat_view_count").alias("_v")))
+    small = stats.select("category_level1", F.col("cat_conversion_rate_smooth").alias("_r"),
+                         F.col("cat_view_count").alias("_v"))
     cutoff = stats.agg(F.percentile("cat_conversion_rate_smooth", q).alias("_q"))
     views = fl.filter(F.col("event_type") == "view").select("user_id", "category_level1")
     joined = views.join(small, "category_level1", "inner").crossJoin(F.broadcast(cutoff))

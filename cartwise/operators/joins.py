@@ -28,11 +28,9 @@ def attach_label(df: DataFrame, users: DataFrame, key: str = "user_id", label: s
 
 
 def lookup_category_stats(events: DataFrame, stats: DataFrame, event_key: str = "category_level1",
-                          stats_key: str = "category_level1", max_rows: int = 1_000_000) -> DataFrame:
-    """Left join of rows to a per-category table; broadcast when its size is within ``max_rows``."""
-    from cartwise.operators.features import bounded_broadcast
-    small = bounded_broadcast(stats, max_rows)
-    renamed = small.withColumnRenamed(stats_key, "_stats_key")
+                          stats_key: str = "category_level1") -> DataFrame:
+    """Left join of rows to a per-category table; Spark picks the join by the table's measured size."""
+    renamed = stats.withColumnRenamed(stats_key, "_stats_key")
     out = events.join(renamed, events[event_key] == renamed["_stats_key"], "left")
     return out.drop("_stats_key")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.arith import clip
 from cartwise.functions.keys import seeded_hash
 from cartwise.operators.ordered import exact_quantiles
-from cartwise.schema import LABEL_DERIVED_USER_COLUMNS, LEAKY_FEATURES, REDUNDANT_FEATURES
+from cartwise.schema import LABEL_DERIVED_USER_COLUMNS
 
 TRAIN, TEST = "train", "test"
 
@@ -63,15 +63,14 @@ def split_summary(df: DataFrame, feature_count: int, label: str = "purchased") -
                                    F.avg(F.col(label).cast("double")).alias("positive_rate"))
 
 
-def drop_leaky_features(df: DataFrame) -> DataFrame:
-    """Drop the label-derived user columns and the leaky and redundant event features."""
-    drop = [c for c in LABEL_DERIVED_USER_COLUMNS + LEAKY_FEATURES + REDUNDANT_FEATURES if c in df.columns]
-    return df.drop(*drop)
+def uses_purchases(column: str) -> bool:
+    """Whether a feature is computed from purchase rows, which its name then says."""
+    return "purchase" in column or "conversion" in column
 
 
 def assert_no_leaks(columns: list[str]) -> None:
-    """Raise when any leaky feature is still among ``columns``."""
-    leaks = [c for c in columns if c in set(LEAKY_FEATURES) | set(LABEL_DERIVED_USER_COLUMNS)]
+    """Raise when any column that restates the label is still among ``columns``."""
+    leaks = [c for c in columns if uses_purchases(c) or c in LABEL_DERIVED_USER_COLUMNS]
     if leaks:
         raise ValueError(f"leaky columns among the features: {leaks}")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import features as FE
@@ -49,9 +51,10 @@ def stored_feature_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Jobs that combine several feature blocks read it, so the dedupe shuffle
     runs a single time, each block's scan is column-pruned, and the blocks'
-    lineage starts at a stored table.
+    lineage starts at a stored table. Every call writes a folder of its own,
+    so results that still read an earlier one stay valid.
     """
-    log_path = output_dir(spark, data_dir, "feature_log")
+    log_path = output_dir(spark, data_dir, f"feature_log/{uuid.uuid4().hex}")
     write_table(feature_log_of(spark, data_dir), log_path)
     return spark.read.parquet(log_path)
 

@@ -8,7 +8,6 @@ by all executors, so it survives the loss of any one of them.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -63,7 +62,7 @@ def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder for a named output derived from the tables in ``data_dir``.
 
     Outputs of different input folders never collide: the folder holds a
-    short digest of the input location.
+    short digest of the input location as given.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/cartwise/{digest}/{name}"

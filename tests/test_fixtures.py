@@ -323,3 +323,39 @@ def test_ordered_helpers_do_not_depend_on_blocks_or_partitions(spark):
         assert [ranks[k] for k in ks] == list(range(1, len(ks) + 1))
     vr = value_ranks(df, "v", ["g"], blocks=4).collect()
     assert sum(r["cnt"] for r in vr) == 2000
+
+
+def test_features_computed_from_purchases_count_as_leaks(spark):
+    from cartwise.operators.features import EVENT_FEATURE_COLUMNS
+    from cartwise.operators.prep import assert_no_leaks, uses_purchases
+    from cartwise.schema import FEATURE_SETS
+    assert {c for c in EVENT_FEATURE_COLUMNS if uses_purchases(c)} == {
+        "purchase", "cart_to_purchase_rate", "purchase_per_event", "time_to_first_purchase", "fast_purchase",
+        "user_avg_category_conversion", "user_max_category_conversion", "user_min_category_conversion",
+        "user_std_category_conversion", "top_category_conversion", "high_conversion_category_ratio"}
+    for columns in FEATURE_SETS.values():
+        assert_no_leaks(columns)
+    with pytest.raises(ValueError):
+        assert_no_leaks(["total_views", "purchase_per_event"])
+
+
+def test_missing_after_join_reports_every_column(spark):
+    from cartwise.operators.audit import missing_after_join
+    left = spark.createDataFrame([(1,), (2,)], "user_id long")
+    right = spark.createDataFrame([(1, *range(15))], "user_id long, " + ", ".join(f"c{k} int" for k in range(15)))
+    found = missing_after_join(left, right).collect()
+    assert len(found) == 15 and {r["null_share"] for r in found} == {0.5}
+
+
+def test_output_folder_depends_on_the_location_as_given(spark, monkeypatch, tmp_path):
+    from cartwise.session import output_dir
+    before = output_dir(spark, "hdfs:///data/store", "x")
+    monkeypatch.chdir(tmp_path)
+    assert output_dir(spark, "hdfs:///data/store/", "x") == before
+
+
+def test_a_later_feature_job_leaves_earlier_results_readable(spark, sf0001):
+    from cartwise.plans import prep
+    first = prep.split_summary(spark, sf0001)
+    prep.class_weights(spark, sf0001).collect()
+    assert first.count() == 2
