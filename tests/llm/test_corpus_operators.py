@@ -13,7 +13,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -186,39 +185,35 @@ def test_text_scores_against_counts(spark, odd, empty):
     assert text_scores.score_texts(odd, empty).count() == len(ODD) and text_scores.score_texts(empty, docs).count() == 0
 
 
-def whole_tree(texts: list[bytes]) -> list:
+def whole_tree(texts: list[bytes]) -> text_scores.ContextTree:
     grams, n = np.unique(text_scores.byte_grams(texts), return_counts=True)
-    return text_scores.ContextTree([text_scores.count_nodes(grams, n, depth) for depth in range(text_scores.DEPTH + 1)]).levels
+    levels = []
+    for depth in range(text_scores.DEPTH + 1):
+        level = Counter()
+        for g, k in zip(grams.tolist(), n.tolist()):
+            level[(g >> 8 * (text_scores.DEPTH - depth + 1)) << 8 | g & 255] += k
+        levels.append((np.array(list(level), np.uint64), np.array(list(level.values()))))
+    return text_scores.ContextTree(levels)
 
 
 def test_context_tree_is_a_distribution():
     texts = [b"abracadabra\n", b"abacus\n"]
-    levels = whole_tree(texts)
+    tree = whole_tree(texts)
     for context in {g >> 8 for g in text_scores.byte_grams(texts).tolist()} | {0}:
-        chances = text_scores.log10_chance(levels, np.array([context << 8 | byte for byte in range(256)], np.uint64))
+        chances = tree.log10_chance(np.array([context << 8 | byte for byte in range(256)], np.uint64))
         assert (10**chances).sum() == pytest.approx(1)
 
 
-def test_spread_tree_scores_like_a_whole_one(spark):
+def test_scores_do_not_depend_on_neighbouring_rows(spark):
     rng = random.Random(23)
     rows = [(k, words(rng, 40, "abcdeé ")) for k in range(90)] + [(90, None), (91, "unseen ZZZ"), (92, "unseen ZZZ")]
     docs = table(spark, rows).repartition(3)
     data = {i: b" ".join(text_scores.words_of(t)) + b"\n" for i, t in rows}
-    levels = whole_tree([data[i] for i in range(60)])
-    found = text_scores.score_texts(docs, docs.where("doc_id < 60")).collect()
+    tree = whole_tree([data[i] for i in range(60)])
+    found = text_scores.score_texts(docs, docs.where("doc_id < 60"), tree_growth=1e6).collect()
     assert len(found) == len(rows)
     for r in found:
-        assert r["score"] == pytest.approx(text_scores.log10_chance(levels, text_scores.byte_grams([data[r["doc_id"]]])).sum())
-
-
-def test_runs_keep_branches_whole(monkeypatch):
-    monkeypatch.setattr(text_scores, "RUN_ROWS", 10)
-    grams = np.sort(np.random.default_rng(3).choice(12, 500) << text_scores.BRANCH_BITS | np.arange(500))
-    batches = [pa.record_batch({"gram": grams[k : k + 7], "n": grams[k : k + 7]}) for k in range(0, 500, 7)]
-    runs = [g for g, _ in text_scores._runs(iter(batches))]
-    assert np.array_equal(np.concatenate(runs).view(np.int64), grams)
-    branches = [set((g >> np.uint64(text_scores.BRANCH_BITS)).tolist()) for g in runs]
-    assert len(runs) > 1 and sum(map(len, branches)) == len(set.union(*branches))
+        assert r["score"] == pytest.approx(tree.log10_chance(text_scores.byte_grams([data[r["doc_id"]]])).sum())
 
 
 def test_vector_links_match_all_pairs(spark):
