@@ -153,6 +153,22 @@ def test_shared_passages(spark, odd, empty):
     assert repeated_passages.find_passages(empty).count() == 0
 
 
+def test_shared_passages_repeated_in_one_document(spark):
+    rng = random.Random(14)
+    passage, line = words(rng, 60), words(rng, 30)
+    copies = " ".join(f"{words(rng, 40)} {passage}" for _ in range(9))
+    # Documents 3 and 4 share 55 words around a line that each of them has before.
+    tail = f"{words(rng, 12)} {line} {words(rng, 13)}"
+    texts = {1: copies, 2: f"{words(rng, 45)} {passage}", 3: f"{line} {words(rng, 70)} {tail}", 4: f"{words(rng, 9)} {line} {words(rng, 50)} {tail}",
+             5: f"{line} " * 9}
+    for partitions in (1, 16):
+        docs = table(spark, list(texts.items())).repartition(partitions)
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        found = {(r["doc_id"], r["start_word"], r["end_word"]) for r in repeated_passages.find_passages(docs).collect()}
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert found == {*((1, 100 * k + 40, 100 * k + 100) for k in range(9)), (2, 45, 105), (3, 100, 155), (4, 89, 144)}
+
+
 def test_url_rules_and_models(spark):
     rng = random.Random(15)
     urls = [f"https://{words(rng, 1)}.com/a" for _ in range(60)] + [f"https://{words(rng, 1, 'qwxz')}.net/es/1" for _ in range(60)]
