@@ -165,6 +165,25 @@ def test_mlp_gradients_match_finite_differences():
         assert g[k][idx] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-7), k
 
 
+def test_mlp_does_not_depend_on_cores_or_arrow_batches(spark, monkeypatch):
+    from cartwise.models import mlp as NN
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((900, 3))
+    rows = [(i, list(map(float, r)), float(r[0] > r[1])) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, "user_id long, x array<double>, y double")
+    fits = []
+    for cores, arrow_rows in ((1, 10_000), (8, 37)):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(arrow_rows))
+        cfg = NN.MlpConfig(hidden=(8,), dropout=(0.2,), epochs=4, batch_size=16, lr=0.01, replicas=3)
+        fits.append((NN.train(df.repartition(cores), 3, cfg), cfg.losses))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    (a, losses), (b, _) = fits
+    assert losses[-1] < losses[0]
+    for k in a:
+        assert np.allclose(a[k], b[k], rtol=1e-9, atol=1e-12), k
+
+
 def test_least_squares_matches_numpy(spark):
     from cartwise.models.spark_ml import fit_linear
     from cartwise.operators.prep import fit_scaling
