@@ -178,7 +178,7 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     found = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, matched))
     # A few suffixes of each partition: neighbours across its edges.
     edges = found.where("after is not null").select("doc_id", "digest", "places", "after", "before")
-    across = edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(_neighbours, matched)
+    across = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(_neighbours, matched)
     spans = found.where("after is null").union(across.where("after is null")).select("doc_id", "start", "end").distinct()
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("new", F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int"))

@@ -164,7 +164,9 @@ def test_shared_passages_repeated_in_one_document(spark):
     for partitions in (1, 16):
         docs = table(spark, list(texts.items())).repartition(partitions)
         spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-        found = {(r["doc_id"], r["start_word"], r["end_word"]) for r in repeated_passages.find_passages(docs).collect()}
+        passages = repeated_passages.find_passages(docs)
+        assert "Coalesce 1" not in passages._jdf.queryExecution().toString()  # one task would read all matches
+        found = {(r["doc_id"], r["start_word"], r["end_word"]) for r in passages.collect()}
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         assert found == {*((1, 100 * k + 40, 100 * k + 100) for k in range(9)), (2, 45, 105), (3, 100, 155), (4, 89, 144)}
 
