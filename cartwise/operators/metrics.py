@@ -288,16 +288,24 @@ def score_sample(s: DataFrame, n: int = 555, seed: int = 42, bins: int = 45, t:
     return kept.select(*group, key, label, score, sb.alias("score_bin"), err.alias("error"))
 
 
-def binned_roc_auc(s: DataFrame, bins: int = 1 << 20, group: list[str] = GROUP, label: str = "actual",
+def binned_roc_auc(s: DataFrame, bins: int = 1 << 10, group: list[str] = GROUP, label: str = "actual",
                    score: str = "pred_score") -> DataFrame:
-    """ROC-AUC from scores bucketed to ``bins`` equal-width cells of [0, 1].
+    """ROC-AUC from scores bucketed at approximate quantiles of each group.
 
-    Only pairs in the same cell with different scores are miscounted (as
-    ties), so the error is at most half their share; the cell table is
-    bounded by ``bins`` per group whatever the row count.
+    ``bins`` is a power of two. Scores equal to an edge have a cell of their
+    own, so a frequent score is no loss. Only pairs in the same cell with
+    different scores are miscounted (as ties). A cell between two edges holds
+    about 1 / ``bins`` of the rows, which bounds the error by little more than
+    that, however close the scores lie.
     """
-    cell = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("bigint")
-    binned = s.withColumn("_cell", cell)
+    shares = [k / bins for k in range(1, bins)]
+    edges = s.groupBy(*group).agg(F.percentile_approx(score, shares, 16 * bins).alias("_edges"))
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(bins.bit_length() - 1))))
+    # Binary search for the number of edges below the score.
+    below = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get("_edges", at + step - 1) < F.col(score), step).otherwise(0))
+    binned = s.join(F.broadcast(edges), group, "inner").withColumn("_below", below).withColumn(
+        "_cell", 2 * F.col("_below") + F.when(F.get("_edges", F.col("_below")) == F.col(score), 1).otherwise(0))
     auc = roc_auc(binned, group, label=label, score="_cell")
     rows = s.groupBy(*group).agg(F.count("*").alias("rows"))
     return auc.join(rows, group, "inner").filter(F.col("roc_auc").isNotNull()).select(

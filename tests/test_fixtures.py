@@ -122,6 +122,10 @@ def test_auc_brute_force(spark):
     assert M.roc_auc(df).collect()[0]["roc_auc"] == pytest.approx(brute)
     approx = M.binned_roc_auc(df).collect()[0]["roc_auc_approx"]
     assert abs(approx - brute) <= 0.002
+    close = df.withColumn("pred_score", 0.5 + df["pred_score"] * 1e-8)
+    assert abs(M.binned_roc_auc(close).collect()[0]["roc_auc_approx"] - brute) <= 0.002
+    apart = spark.createDataFrame([(1, i, int(i >= 5), i / 10) for i in range(1, 10)], df.schema)
+    assert M.binned_roc_auc(apart, bins=2).collect()[0]["roc_auc_approx"] == 1
 
 
 def test_quantile_bins_and_rank_quartiles(spark):
