@@ -75,7 +75,7 @@ def read_ranks(folder: str | None = None) -> bytes:
 
 
 def encode_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ranks: bytes | None = None) -> DataFrame:
-    """doc_id and token_ids (list of int) of each row; null and empty texts have no ids."""
+    """doc_id, token_ids (list of int) and the digest of the bytes they decode to; null and empty texts have no ids."""
     table = docs.sparkSession.sparkContext.broadcast(ranks or read_ranks())  # a vocabulary file of fixed size
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,11 +83,13 @@ def encode_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 rows = batch.slice(k, 256)
-                ids = pa.array([own.encode(t.as_py()) for t in rows.column(1)], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([rows.column(0), ids], names=["doc_id", "token_ids"])
+                ids = [own.encode(t.as_py()) for t in rows.column(1)]
+                decoded = pa.array([hashlib.sha256(own.decode(i)).hexdigest() for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.list_(pa.int32())), decoded],
+                                                 names=["doc_id", "token_ids", "decoded_sha256"])
 
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
-    return rows.mapInArrow(encode, f"doc_id {rows.dtypes[0][1]}, token_ids array<int>")
+    return rows.mapInArrow(encode, f"doc_id {rows.dtypes[0][1]}, token_ids array<int>, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

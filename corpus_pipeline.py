@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: from stored documents to token ids.
 
 Each stage takes what the stage before it kept. All but the last return the
-columns of ``documents``; the last returns doc_id and token_ids.
+columns of ``documents``; the last returns doc_id, token_ids and
+decoded_sha256, the digest of the text that the ids decode to.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document of the mix."""
+    """Token ids of each document of the mix, with the digest of what they decode to."""
     return bpe.encode_documents(docs)
 
 

@@ -109,6 +109,8 @@ def test_bpe_equals_the_reference_tokenizer_and_decodes(spark, odd, empty):
     for text in texts:
         assert codec.encode(text) == whole.encode_ordinary(text)
         assert codec.decode(codec.encode(text)).decode() == text
+    digests = Counter(r["decoded_sha256"] for r in bpe.encode_documents(odd).collect())
+    assert digests == Counter(hashlib.sha256((t or "").encode()).hexdigest() for _, t in ODD)
     assert bpe.encode_documents(odd).count() == len(ODD) and bpe.encode_documents(empty).count() == 0
 
 
@@ -255,4 +257,4 @@ def test_vector_links_match_all_pairs(spark):
 def test_pipeline_on_odd_tables(spark, odd_dir):
     import corpus_pipeline
 
-    assert set(corpus_pipeline.run(spark, odd_dir).columns) == {"doc_id", "token_ids"}
+    assert set(corpus_pipeline.run(spark, odd_dir).columns) == {"doc_id", "token_ids", "decoded_sha256"}
