@@ -179,13 +179,16 @@ def test_mlp_does_not_depend_on_cores_or_arrow_batches(spark, monkeypatch):
     for cores, arrow_rows in ((1, 10_000), (8, 37)):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(arrow_rows))
-        cfg = NN.MlpConfig(hidden=(8,), dropout=(0.2,), epochs=4, batch_size=16, lr=0.01, replicas=3)
+        cfg = NN.MlpConfig(hidden=(8,), dropout=(0.2,), epochs=4, batch_size=16, lr=0.01)
         fits.append((NN.train(df.repartition(cores), 3, cfg), cfg.losses))
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     (a, losses), (b, _) = fits
     assert losses[-1] < losses[0]
     for k in a:
-        assert np.allclose(a[k], b[k], rtol=1e-9, atol=1e-12), k
+        assert np.array_equal(a[k], b[k]), k
+    words = ["tools", "é"]
+    kept, kept_losses, vocabulary = NN.params_from_frame(NN.params_to_frame(spark, a, losses, words))
+    assert vocabulary == words and kept_losses == losses and all(np.array_equal(a[k], kept[k]) for k in a)
 
 
 def test_least_squares_matches_numpy(spark):
