@@ -5,43 +5,52 @@ rows on one task. Here the rows of each group are cut into value blocks at
 approximate quantile bounds, windows run inside a (group, block), and the
 totals of earlier blocks are added from a small table (groups x blocks rows,
 broadcast). The results are exact; the approximate bounds only balance the
-blocks. Bounds are computed once and collected, so every branch of the plan
-assigns the same block to a row.
+blocks, whose number grows with the rows. Bounds are computed once and
+collected, so every branch of the plan assigns the same block to a row.
 
-Exact quantiles follow the same route: count rows per distinct value, turn the
-counts into cumulative ranks, and pick the order statistics the linear
-interpolation needs. No single task ever holds a group's values.
+Exact quantiles need no order at all: rows are counted per value range, only
+the ranges that hold a wanted rank are kept, and these are cut up and counted
+again until single values are left.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BLOCKS = 64
+BLOCK_ROWS = 1 << 20  # rows of a group that one task puts in order
+MOST_BLOCKS = 1024
+CUTS = 32  # pieces into which a range of values is cut before it is counted again
+FEW_VALUES = 1 << 16  # once the wanted ranges hold no more rows than this, their values are collected
 _GROUP = "_grp_all"
 
 
-def _order_bounds(df: DataFrame, group_cols: list[str], order_col: str, blocks: int) -> DataFrame:
-    """Per group, ``blocks - 1`` approximate quantile bounds of ``order_col``.
+def _order_bounds(df: DataFrame, group_cols: list[str], order_col: str, blocks: int | None) -> DataFrame:
+    """Per group, approximate quantile bounds of ``order_col`` between its blocks.
 
-    The bounds are collected (groups x blocks values) and re-created as a
-    literal table, so the block of a row is a fixed function of its values.
+    The bounds are collected (at most groups x MOST_BLOCKS values) and
+    re-created as a literal table, so the block of a row is a fixed function
+    of its values.
     """
     spark = df.sparkSession
-    probs = [i / blocks for i in range(1, blocks)]
-    bounds = (df.groupBy(*group_cols)
-              .agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000).alias("_bounds")))
-    rows = bounds.collect()
+    fine = blocks or MOST_BLOCKS
+    probs = [i / fine for i in range(1, fine)] or [0.5]
+    sketches = (df.groupBy(*group_cols)
+                .agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000).alias("_bounds"), F.count("*").alias("_n")))
+    rows = []
+    for *key, bounds, n in sketches.collect():
+        wanted = blocks or min(MOST_BLOCKS, n // BLOCK_ROWS + 1)
+        rows.append((*key, [bounds[i * fine // wanted - 1] for i in range(1, wanted)] if bounds else []))
     schema = T.StructType([*(df.schema[c] for c in group_cols),
                            T.StructField("_bounds", T.ArrayType(T.DoubleType()))])
-    return spark.createDataFrame([tuple(r) for r in rows], schema)
+    return spark.createDataFrame(rows, schema)
 
 
-def _with_blocks(df: DataFrame, group_cols: list[str], order_col: str, blocks: int,
+def _with_blocks(df: DataFrame, group_cols: list[str], order_col: str, blocks: int | None,
                  descending: bool) -> DataFrame:
     bounds = _order_bounds(df, group_cols, order_col, blocks)
     x = F.col(order_col).cast("double")
@@ -55,7 +64,7 @@ def _with_blocks(df: DataFrame, group_cols: list[str], order_col: str, blocks: i
 
 
 def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str],
-                 descending: bool = False, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+                 descending: bool = False, blocks: int | None = None) -> DataFrame:
     """Add ``<c>_through`` (inclusive) and ``<c>_before`` running sums per group.
 
     ``(group_cols, order_col)`` must be unique (aggregate ties first). Rows
@@ -86,7 +95,7 @@ def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols:
 
 
 def row_ranks(df: DataFrame, group_cols: list[str], order_col: str, rank_col: str = "rank",
-              descending: bool = False, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+              descending: bool = False, blocks: int | None = None) -> DataFrame:
     """1-based row number per group in ``order_col`` order (keys must be unique)."""
     ones = df.withColumn("_one", F.lit(1).cast("bigint"))
     ranked = running_sums(ones, group_cols, order_col, ["_one"], descending, blocks)
@@ -94,7 +103,7 @@ def row_ranks(df: DataFrame, group_cols: list[str], order_col: str, rank_col: st
 
 
 def value_ranks(df: DataFrame, value_col: str, group_cols: list[str] | None = None,
-                blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+                blocks: int | None = None) -> DataFrame:
     """Distinct values per group with their rank span.
 
     One row per (group, value): ``cnt`` rows hold it; their 0-based ranks in
@@ -113,61 +122,83 @@ def value_ranks(df: DataFrame, value_col: str, group_cols: list[str] | None = No
     return cum.crossJoin(F.broadcast(totals))
 
 
-def _position_table(spark, totals: DataFrame, group_cols: list[str], probs: list[float]) -> DataFrame:
-    """Per group and probability, the two 0-based ranks and the weight of the upper one."""
-    prob_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "q_index int, prob double")
-    h = (F.col("n") - 1).cast("double") * F.col("prob")
-    return (totals.crossJoin(F.broadcast(prob_df))
-            .select(*group_cols, "q_index", "prob",
-                    F.floor(h).cast("bigint").alias("lo_rank"),
-                    F.ceil(h).cast("bigint").alias("hi_rank"),
-                    (h - F.floor(h)).alias("frac")))
+def _ranges(rows: DataFrame, keys: list[str], live: list[tuple]) -> DataFrame:
+    """Rows that lie in a live range, with its number and the piece of it they fall into.
+
+    ``live`` holds (group values, number, low, high, cuts). Piece 2k lies
+    between two cuts, piece 2k + 1 holds rows equal to a cut.
+    """
+    schema = T.StructType([*(rows.schema[c] for c in keys), T.StructField("_range", T.IntegerType()), T.StructField("_low", T.DoubleType()),
+                           T.StructField("_high", T.DoubleType()), T.StructField("_cuts", T.ArrayType(T.DoubleType()))])
+    table = rows.sparkSession.createDataFrame([(*key, *rest) for key, *rest in live], schema)
+    within = rows.join(F.broadcast(table), keys).where((F.col("_x") >= F.col("_low")) & (F.col("_x") <= F.col("_high")))
+    piece = 2 * count_below(F.col("_cuts"), F.col("_x")) + F.array_contains("_cuts", F.col("_x")).cast("int")
+    return within.select(*keys, "_range", piece.alias("_piece"), "_x")
+
+
+def select_ranks(rows: DataFrame, keys: list[str], wanted) -> tuple[dict[tuple, int], dict[tuple, float]]:
+    """The values at certain ranks of each group, found by repeated counting.
+
+    ``rows`` has the ``keys`` and a double ``_x``, none null; ``wanted`` gives
+    the 0-based ranks to find in a group of n rows. Returns the size of each
+    group, and the value for each (group, rank). Every pass counts in all
+    tasks that read the rows; only counts of ranges reach the driver.
+    """
+    cuts = F.percentile_approx("_x", [i / CUTS for i in range(1, CUTS)], 1000)
+    measures = [F.count("*").alias("n"), F.min("_x").alias("low"), F.max("_x").alias("high"), cuts.alias("cuts")]
+    found: dict[tuple, float] = {}
+    pieces = [(tuple(r[k] for k in keys), 0, r) for r in rows.groupBy(*keys).agg(*measures).collect()]
+    sizes = {key: r["n"] for key, _, r in pieces}
+    ranks = {key: sorted(set(wanted(n))) for key, n in sizes.items()}
+    while True:
+        live, starts = [], []
+        for key, start, r in pieces:
+            inside = [k for k in ranks[key] if start <= k < start + r["n"]]
+            if inside and (r["low"] == r["high"] or r["low"] != r["low"]):
+                found |= {(key, k): r["low"] for k in inside}
+            elif inside:
+                live.append((key, len(live), r["low"], r["high"], list(set(r["cuts"]))))
+                starts.append((start, r["n"]))
+        if not live:
+            return sizes, found
+        within = _ranges(rows, keys, live)
+        if sum(n for _, n in starts) <= FEW_VALUES:
+            counted = within.groupBy("_range", "_x").agg(F.count("*").alias("n"), F.first("_x").alias("low"), F.first("_x").alias("high"))
+        else:
+            counted = within.groupBy("_range", "_piece").agg(*measures)
+        pieces, at = [], [start for start, _ in starts]
+        for r in counted.orderBy("_range", "low").collect():
+            pieces.append((live[r["_range"]][0], at[r["_range"]], r))
+            at[r["_range"]] += r["n"]
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
-                    group_cols: list[str] | None = None, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+                    group_cols: list[str] | None = None) -> DataFrame:
     """Linearly interpolated quantiles, one row per (group, prob).
 
-    Same values as pandas ``quantile`` and Spark ``percentile``; nulls are
-    ignored. Columns: group columns, ``q_index``, ``prob``, ``value``, ``n``.
+    Same values as pandas ``quantile`` and Spark ``percentile``; null values
+    and null groups are ignored. Columns: group columns, ``q_index``,
+    ``prob``, ``value``, ``n``.
     """
-    spark = df.sparkSession
-    group_cols = list(group_cols or [])
-    vr = value_ranks(df, value_col, group_cols, blocks)
-    if group_cols:
-        totals = vr.select(*group_cols, "n").distinct()
-    else:
-        totals = vr.select("n").distinct()
-    pos = _position_table(spark, totals, group_cols, probs)
-
-    def pick(rank_col: str, alias: str) -> DataFrame:
-        cond = [(F.col(f"p.{rank_col}") >= F.col("v.first_rank")),
-                (F.col(f"p.{rank_col}") < F.col("v.first_rank") + F.col("v.cnt"))]
-        cond += [F.col(f"p.{g}").eqNullSafe(F.col(f"v.{g}")) for g in group_cols]
-        joined = vr.alias("v").join(F.broadcast(pos.alias("p")), reduce(lambda a, b: a & b, cond), "inner")
-        return joined.select(*(F.col(f"p.{g}").alias(g) for g in group_cols), F.col("p.q_index"),
-                             F.col(f"v.{value_col}").cast("double").alias(alias))
-
-    lo = pick("lo_rank", "lo_value")
-    hi = pick("hi_rank", "hi_value")
-    keys = [*group_cols, "q_index"]
-    out = (pos.join(lo, keys, "inner").join(hi, keys, "inner")
-           .join(totals, group_cols, "inner") if group_cols else
-           pos.join(lo, keys, "inner").join(hi, keys, "inner").crossJoin(totals))
-    value = F.when(F.col("frac") == 0, F.col("lo_value")).otherwise(
-        F.col("lo_value") + (F.col("hi_value") - F.col("lo_value")) * F.col("frac"))
-    return out.select(*group_cols, "q_index", "prob", value.alias("value"), "n")
-
-
-def quantile_columns(df: DataFrame, value_col: str, probs: list[float], names: list[str],
-                     group_cols: list[str] | None = None) -> DataFrame:
-    """Exact quantiles pivoted to one column per name, one row per group."""
-    group_cols = list(group_cols or [])
-    q = exact_quantiles(df, value_col, probs, group_cols)
-    aggs = [F.max(F.when(F.col("q_index") == i, F.col("value"))).alias(name) for i, name in enumerate(names)]
-    if group_cols:
-        return q.groupBy(*group_cols).agg(*aggs)
-    return q.agg(*aggs)
+    keys = list(group_cols or [])
+    rows = df.select(*keys, F.lit(0).alias(_GROUP), F.col(value_col).cast("double").alias("_x")).where(
+        reduce(Column.__and__, [F.col(c).isNotNull() for c in [*keys, "_x"]]))
+    grouped = keys or [_GROUP]
+
+    def places(n: int) -> list[int]:
+        return [f((n - 1) * p) for p in probs for f in (math.floor, math.ceil)]
+
+    sizes, found = select_ranks(rows, grouped, places)
+    out = []
+    for key, n in sizes.items():
+        for i, p in enumerate(probs):
+            place = (n - 1) * p
+            low, high = found[key, math.floor(place)], found[key, math.ceil(place)]
+            share = place - math.floor(place)
+            out.append((*(key if keys else ()), i, float(p), low if share == 0 else low + (high - low) * share, n))
+    schema = T.StructType([*(df.schema[c] for c in keys), T.StructField("q_index", T.IntegerType()), T.StructField("prob", T.DoubleType()),
+                           T.StructField("value", T.DoubleType()), T.StructField("n", T.LongType())])
+    return df.sparkSession.createDataFrame(out, schema)
 
 
 def count_below(bounds: Column, x: Column) -> Column:

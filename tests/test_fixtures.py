@@ -327,14 +327,17 @@ def test_l1_selection_reaches_the_optimum(spark):
     assert spark_obj <= objective(beta, b) * (1 + 1e-3) + 1e-6
 
 
-def test_ordered_helpers_do_not_depend_on_blocks_or_partitions(spark):
+def test_ordered_helpers_do_not_depend_on_blocks_or_partitions(spark, monkeypatch):
+    from cartwise.operators import ordered
     from cartwise.operators.ordered import row_ranks, value_ranks
     rng = np.random.default_rng(11)
     vals = rng.integers(0, 50, 2000)
     df = spark.createDataFrame([(int(i % 3), int(i), float(v)) for i, v in enumerate(vals)], "g int, k long, v double")
-    base = sorted(map(tuple, exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["g"], blocks=64).collect()))
-    for blocks, parts in [(2, 1), (7, 5), (200, 13)]:
-        again = exact_quantiles(df.repartition(parts), "v", [0.1, 0.5, 0.9], ["g"], blocks=blocks)
+    base = sorted(map(tuple, exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["g"]).collect()))
+    for cuts, parts in [(2, 1), (7, 13)]:  # nothing is collected early, so ranges are counted until one value is left
+        monkeypatch.setattr(ordered, "CUTS", cuts)
+        monkeypatch.setattr(ordered, "FEW_VALUES", 0)
+        again = exact_quantiles(df.repartition(parts), "v", [0.1, 0.5, 0.9], ["g"])
         assert sorted(map(tuple, again.collect())) == base
     expected = {}
     for g in range(3):
@@ -351,6 +354,17 @@ def test_ordered_helpers_do_not_depend_on_blocks_or_partitions(spark):
     assert sum(r["cnt"] for r in vr) == 2000
 
 
+def test_quantiles_of_odd_values(spark, monkeypatch):
+    from cartwise.operators import ordered
+    monkeypatch.setattr(ordered, "FEW_VALUES", 0)
+    values = [None, float("inf"), float("-inf"), -0.0, 0.0, 1e-300, 5.0, 5.0, 5.0, 5.0, float("nan"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    expected = df.selectExpr("percentile(v, array(0.0, 0.3, 0.5, 0.75, 1.0)) AS q").first()["q"]
+    found = [r["value"] for r in sorted(ordered.exact_quantiles(df, "v", [0.0, 0.3, 0.5, 0.75, 1.0]).collect())]
+    assert found == pytest.approx(expected, nan_ok=True)
+    assert ordered.exact_quantiles(df.where("v IS NULL"), "v", [0.5]).count() == 0
+
+
 def test_features_computed_from_purchases_count_as_leaks(spark):
     from cartwise.operators.features import EVENT_FEATURE_COLUMNS
     from cartwise.operators.prep import assert_no_leaks, uses_purchases
