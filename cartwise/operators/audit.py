@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.arith import pearson, ratio
 from cartwise.functions.category import raw_category_level
 from cartwise.functions.time import parse_event_time
-from cartwise.operators.ordered import exact_quantiles
+from cartwise.operators.ordered import exact_quantiles, running_sums
 from cartwise.operators.stored_order import previous_in_order, with_row_numbers
 from cartwise.schema import EVENT_COLUMNS, EVENT_TYPES
 
@@ -366,13 +366,10 @@ def join_key_checks(left: DataFrame, right: DataFrame, key: str = "user_id") ->
                                          for n in names))))
 
 
-def unmatched_keys(left: DataFrame, right: DataFrame, key: str = "user_id", n: int = 10) -> DataFrame:
-    """The first ``n`` keys, in text order, found on one side only."""
-    lk = _key_text(left, key).filter(F.col("_key").isNotNull()).distinct()
-    rk = _key_text(right, key).filter(F.col("_key").isNotNull()).distinct()
-    lo = lk.join(rk, "_key", "left_anti").orderBy("_key").limit(n).select(F.lit("left_only").alias("side"), "_key")
-    ro = rk.join(lk, "_key", "left_anti").orderBy("_key").limit(n).select(F.lit("right_only").alias("side"), "_key")
-    return lo.unionByName(ro).withColumnRenamed("_key", "key")
+def unmatched_keys(left: DataFrame, right: DataFrame, key: str = "user_id", left_name: str = "left", right_name: str = "right") -> DataFrame:
+    """Every key found on one side only, with the name of that side."""
+    sides = key_sets(left, right, key, "_left", "_right").where("NOT (_left AND _right)")
+    return sides.select(key, F.when(F.col("_left"), left_name).otherwise(right_name).alias("side"))
 
 
 def missing_after_join(left: DataFrame, right: DataFrame, key: str = "user_id") -> DataFrame:
@@ -396,3 +393,42 @@ def key_sets(a: DataFrame, b: DataFrame, key: str = "user_id", a_name: str = "in
     j = ka.join(kb, key, "full_outer")
     return j.select(key, F.coalesce(F.col(a_name), F.lit(False)).alias(a_name),
                     F.coalesce(F.col(b_name), F.lit(False)).alias(b_name))
+
+
+def stored_schemas(tables: dict[str, DataFrame], required: list[str] | None = None) -> DataFrame:
+    """For each table, read without a schema of our own: its columns and the required ones, with their status."""
+    required, rows = required or EVENT_COLUMNS, []
+    for name, table in tables.items():
+        n, stored = table.count(), dict(table.dtypes)
+        for column in dict.fromkeys([*required, *stored]):
+            status = "missing" if column not in stored else "present" if column in required else "extra"
+            rows.append((name, column, stored.get(column), status, n))
+    first = next(iter(tables.values()))
+    return first.sparkSession.createDataFrame(
+        rows, "table_name string, column_name string, stored_type string, status string, table_rows long")
+
+
+def distribution_drift(before: DataFrame, after: DataFrame, columns: list[str], decimals: int = 6) -> DataFrame:
+    """Means of each column in both tables and the largest distance between its two distributions.
+
+    The distance is that of Kolmogorov and Smirnov: the largest gap, over all
+    values, between the shares of rows that reach at most that value. Rows are
+    counted per distinct rounded value first; running sums over blocks of
+    values then give the shares.
+    """
+    def long(df: DataFrame, side: str) -> DataFrame:
+        pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.round(F.col(c).cast("double"), decimals).alias("value"),
+                                   F.col(c).cast("double").alias("exact")) for c in columns))
+        return df.select(F.inline(pairs)).where("value IS NOT NULL").withColumn("side", F.lit(side))
+
+    rows = long(before, "before").unionByName(long(after, "after"))
+    sides = {side: F.col("side") == side for side in ("before", "after")}
+    counts = rows.groupBy("column_name", "value").agg(
+        *(F.count_if(is_side).alias(side) for side, is_side in sides.items()),
+        *(F.sum(F.when(is_side, F.col("exact"))).alias(f"{side}_sum") for side, is_side in sides.items())).checkpoint()
+    totals = counts.groupBy("column_name").agg(*(F.sum(c).alias(f"_{c}") for c in ("before", "after", "before_sum", "after_sum")))
+    through = running_sums(counts.select("column_name", "value", "before", "after"), ["column_name"], "value", ["before", "after"])
+    gap = F.abs(F.col("before_through") / F.col("_before") - F.col("after_through") / F.col("_after"))
+    return through.join(F.broadcast(totals), "column_name").groupBy("column_name").agg(
+        F.max(F.col("_before_sum") / F.col("_before")).alias("before_mean"),
+        F.max(F.col("_after_sum") / F.col("_after")).alias("after_mean"), F.max(gap).alias("distance"))

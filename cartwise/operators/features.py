@@ -315,3 +315,27 @@ def event_features(fl: DataFrame) -> DataFrame:
     conv = conversion_features(fl, base, keys)
     joined = act.join(ses, "user_id").join(cat, "user_id").join(conv, "user_id")
     return joined.select(*EVENT_FEATURE_COLUMNS)
+
+
+def category_interactions(fl: DataFrame) -> DataFrame:
+    """What each user did in each level-1 category they touched.
+
+    Products are counted in two steps, so that a user with very many rows is
+    aggregated in every task before the shuffle.
+    """
+    of_type = {name: _count_type(kind, F.col("product_id").isNotNull()).alias(name)
+               for name, kind in (("views", "view"), ("carts", "cart"), ("purchases", "purchase"))}
+    products = fl.groupBy("user_id", F.col("category_level1").alias("category"), "product_id").agg(
+        F.count("*").alias("events"), *of_type.values(), F.max("event_time").alias("last_event_time"))
+    rows = products.groupBy("user_id", "category").agg(
+        *(F.sum(c).alias(c) for c in ["events", *of_type]), F.count("product_id").alias("products"),
+        F.max("last_event_time").alias("last_event_time"))
+    share = F.col("events") / F.sum("events").over(Window.partitionBy("user_id"))
+    return rows.select("user_id", "category", "events", share.alias("event_share"), *of_type, "products", "last_event_time")
+
+
+def known_categories(fl: DataFrame) -> DataFrame:
+    """(user_id, top_category): the known level-1 category with most rows of each user, the smallest on ties."""
+    counts = fl.where("category_level1 <> 'unknown'").groupBy("user_id", "category_level1").agg(F.count("*").alias("n"))
+    order = F.struct(-F.col("n"), "category_level1")
+    return counts.groupBy("user_id").agg(F.min_by("category_level1", order).alias("top_category"))

@@ -10,6 +10,8 @@ the catalog size.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,3 +89,17 @@ def user_table(raw: DataFrame) -> DataFrame:
 def user_table_from_typed(ev: DataFrame) -> DataFrame:
     """The user table from already-typed events (event_time a timestamp)."""
     return finish_user_table(user_aggregates(drop_incomplete(ev)))
+
+
+def forecast_input(raw: DataFrame, cutoff: datetime, days: int = 7) -> DataFrame:
+    """The user table as of ``cutoff``, and whether each user purchased in the ``days`` from then on.
+
+    Only rows before the cutoff shape the twenty columns, so nothing that is
+    to be predicted can leak into them. ``cutoff`` carries its time zone.
+    """
+    events, start = user_table_events(raw), F.lit(cutoff)
+    bought = events.where((F.col("event_type") == "purchase") & (F.col("event_time") >= start)
+                          & (F.col("event_time") < F.lit(cutoff + timedelta(days=days))))
+    bought = bought.select("user_id", F.lit(1).alias("purchased_next")).distinct()
+    known = finish_user_table(user_aggregates(events.where(F.col("event_time") < start)))
+    return known.join(bought, "user_id", "left").withColumn("purchased_next", F.coalesce("purchased_next", F.lit(0)))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.operators import audit as AU
 from cartwise.operators.analysis import correlation_matrix
-from cartwise.plans.features import ACTIVITY_CTES
-from cartwise.plans.inputs import stored_user_table, user_table_of
+from cartwise.plans.cleaning import refresh_user_table
+from cartwise.plans.features import ACTIVITY_CTES, user_activity_features
+from cartwise.plans.forecasting import november_user_table
+from cartwise.plans.inputs import materialized, stored_user_table, user_table_of
 from cartwise.plans.sql_common import FEATURE_LOG_CTES, PARSED_EVENTS_CTE, USER_TABLE_CTES, with_ctes
 from cartwise.schema import ACTIVITY_COLUMNS, EVENT_COLUMNS, USER_TABLE_COLUMNS
-from cartwise.sources.tables import read_event_log, read_event_log_with_position
+from cartwise.sources.tables import read_event_log, read_event_log_with_position, read_parquet, table_path
 
 # ------------------------------------------------------------------ event log
 
@@ -348,18 +351,9 @@ SELECT population, total_carts, users, users / sum(users) OVER (PARTITION BY pop
 
 def audit_feature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-to-one readiness of the user table and the activity features on user_id."""
-    from cartwise.plans.features import user_activity_features
     return AU.join_key_checks(user_table_of(spark, data_dir), user_activity_features(spark, data_dir))
 
 
-def audit_feature_merge_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The merge checks with the first unmatched keys and right-side null shares."""
-    from cartwise.plans.features import user_activity_features
-    left, right = user_table_of(spark, data_dir), user_activity_features(spark, data_dir)
-    return {"checks": AU.join_key_checks(left, right), "unmatched_keys": AU.unmatched_keys(left, right),
-            "missing_after_join": AU.missing_after_join(left, right)}
-
-
 AUDIT_FEATURE_MERGE_SQL = with_ctes(PARSED_EVENTS_CTE, USER_TABLE_CTES, FEATURE_LOG_CTES, ACTIVITY_CTES, """
 lk AS (SELECT user_id::VARCHAR AS k, count(*) AS n FROM user_table GROUP BY 1),
 rk AS (SELECT user_id::VARCHAR AS k, count(*) AS n FROM activity GROUP BY 1),
@@ -391,3 +385,33 @@ SELECT "check", value::BIGINT AS value FROM (
             FROM s
 )""")
 
+
+# ------------------------------------------------- between months and tables
+
+def stored_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored tables hold the nine event columns; types and names come from the files themselves."""
+    names = ("event_log", "event_deliveries", "export_lines")
+    return AU.stored_schemas({name: read_parquet(spark, table_path(data_dir, name)) for name in names})
+
+
+def _merge_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return refresh_user_table(spark, data_dir), user_activity_features(spark, data_dir)
+
+
+def unmatched_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user that only the refreshed user table or only October's event features hold."""
+    return AU.unmatched_keys(*_merge_sides(spark, data_dir), left_name="user_table", right_name="event_features")
+
+
+def merge_null_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each event feature is missing after the join with the refreshed user table."""
+    missing = AU.missing_after_join(*_merge_sides(spark, data_dir))
+    return missing.select("column_name", F.col("null_count").alias("null_rows"), "null_share")
+
+
+def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each user feature moved from October to November."""
+    drift = AU.distribution_drift(stored_user_table(spark, data_dir), materialized(november_user_table(spark, data_dir)),
+                                  [c for c in USER_TABLE_COLUMNS if c != "user_id"])
+    return drift.select("column_name", F.col("before_mean").alias("october_mean"), F.col("after_mean").alias("november_mean"),
+                        F.col("distance").alias("ks_distance"))

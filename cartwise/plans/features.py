@@ -41,6 +41,21 @@ def user_conversion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.conversion_features(feature_log_of(spark, data_dir))
 
 
+def user_category_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, types, products and latest time per user and level-1 category."""
+    return FE.category_interactions(feature_log_of(spark, data_dir))
+
+
+USER_CATEGORY_INTERACTIONS_SQL = with_ctes(PARSED_EVENTS_CTE, FEATURE_LOG_CTES, body="""
+SELECT user_id, level1 AS category, count(*)::BIGINT AS events,
+  count(*) / sum(count(*)) OVER (PARTITION BY user_id) AS event_share,
+  count(product_id) FILTER (WHERE event_type = 'view')::BIGINT AS views,
+  count(product_id) FILTER (WHERE event_type = 'cart')::BIGINT AS carts,
+  count(product_id) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+  count(DISTINCT product_id)::BIGINT AS products, max(event_time) AS last_event_time
+FROM feature_log GROUP BY user_id, level1""")
+
+
 def event_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 46-column table without writing it."""
     return FE.event_features(feature_log_of(spark, data_dir))

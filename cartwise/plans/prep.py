@@ -79,6 +79,16 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.stratified_split(stored_user_table(spark, data_dir))
 
 
+def impute_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's known top category, else the one most training users have."""
+    split = P.stratified_split(stored_user_table(spark, data_dir)).select("user_id", "split")
+    users = materialized(split.join(FE.known_categories(feature_log_of(spark, data_dir)), "user_id", "left"))
+    modes = P.fit_modes(users.where(F.col("split") == P.TRAIN), ["top_category"])
+    filled = P.impute_mode(users.withColumn("known", F.col("top_category").isNotNull()), modes)
+    return filled.select("user_id", "split", "top_category",
+                         (~F.col("known") & F.col("top_category").isNotNull()).cast("int").alias("imputed"))
+
+
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, feature count and positive rate per side of the split."""
     mi = model_input_of(spark, data_dir)
@@ -293,3 +303,12 @@ SELECT m.user_id, m.split, m.top_category, coalesce(v.code, 0)::INT AS code,
   ((SELECT count(*) FROM vocab) + 1)::INT AS cardinality
 FROM model_input m LEFT JOIN vocab v USING (top_category)""")
 
+IMPUTE_TOP_CATEGORY_SQL = with_ctes(
+    f"split AS (SELECT user_id, split FROM ({STRATIFIED_SPLIT_SQL}))", PARSED_EVENTS_CTE, FEATURE_LOG_CTES, """
+counts AS (SELECT user_id, level1, count(*) AS n FROM feature_log WHERE level1 <> 'unknown' GROUP BY ALL),
+users AS (
+  SELECT user_id, split, (SELECT arg_min(level1, (-n, level1)) FROM counts c WHERE c.user_id = s.user_id) AS known FROM split s
+),
+fill AS (SELECT known FROM users WHERE split = 'train' AND known IS NOT NULL GROUP BY known ORDER BY count(*) DESC, known LIMIT 1)""", body="""
+SELECT user_id, split, coalesce(known, (SELECT known FROM fill)) AS top_category,
+  (known IS NULL AND (SELECT known FROM fill) IS NOT NULL)::INT AS imputed FROM users""")

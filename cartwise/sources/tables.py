@@ -29,32 +29,23 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True) -> DataFrame:
-    """CSV scan with a header; pass a schema to avoid inference."""
-    reader = spark.read.option("header", header)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def read_csv_gzip(spark: SparkSession, path: str, schema=None, partitions: int | None = None) -> DataFrame:
-    """CSV scan of gzipped files.
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """CSV files with a header line, plain or gzipped, read with a fixed schema.
 
-    A gzip file cannot be split, so each file is one task; repartition right
-    after the scan so the rest of the job runs wide.
+    An empty field is null and a quoted empty one an empty text; quotes are
+    doubled inside quoted fields, which may hold line breaks. A gzipped file
+    cannot be split, so each is one task: large exports should come in many.
     """
-    df = read_csv(spark, path, schema)
-    n = partitions or spark.sparkContext.defaultParallelism
-    return df.repartition(n)
+    # Unless another text stands for null, the reader takes quoted empty fields for null too.
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", "\0")
+            .option("enforceSchema", False).csv(path))
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Parquet when the name ends in ``.parquet``, CSV with header otherwise."""
-    if path.rstrip("/").endswith(".parquet"):
-        return read_parquet(spark, path, schema)
-    return read_csv(spark, path, schema)
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path`` by its name: ``.csv`` or ``.csv.gz`` as CSV, else Parquet."""
+    if path.rstrip("/").endswith((".csv", ".csv.gz")):
+        return read_csv(spark, path, schema)
+    return read_parquet(spark, path, schema)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
