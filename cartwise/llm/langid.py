@@ -220,8 +220,8 @@ def keep_known_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     identifier = fit_identifier(docs.where(F.coalesce(fold(doc_id, 4) != 2, F.lit(True))), doc_id, text, lang, **options)
     if not identifier.models.languages:
         return docs
-    judged = docs.select("*", identify(identifier, text).alias("_language"))
-    return judged.where("not _language.rejected").select(docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])  # packed, so that no column name can clash
+    return docs.select(row.alias("row"), identify(identifier, text).alias("found")).where("not found.rejected").select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

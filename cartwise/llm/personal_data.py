@@ -64,7 +64,7 @@ def find_spans(text: str | None, anchors: ahocorasick.Automaton) -> list[tuple[s
                 continue
             run_end = DIGITS.match(text, at).end()
             if at >= past["ip"] and text[run_end : run_end + 1] == ".":
-                take("ip", IP.match(text, at), lambda v: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in v.split(".")))
+                take("ip", IP.match(text, at), lambda v: all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in v.split("."))))
             if at >= past["card"]:
                 take("card", CARD.match(text, at), lambda v: 13 <= len(d := v.replace(" ", "").replace("-", "")) <= 19 and _luhn(d))
         elif cue == "@":

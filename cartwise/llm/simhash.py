@@ -160,12 +160,14 @@ def drop_near(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **opt
     Rows without an id come last; rows that share the id differ in their text,
     and the smaller text hash stays. Of fully repeated rows one stays.
     """
-    hashed = docs.withColumn("_content", F.xxhash64(F.col(text)))
-    groups = group_near(hashed, doc_id, text, content="_content", **options)
+    # The row is packed, so that its column names cannot clash with those used here.
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("doc_id"),
+                         F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("content"))
+    groups = group_near(packed, content="content", **options)
     first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "content")).alias("first"))
-    first = stored(first.select(F.col("first.doc_id").alias("_id"), F.col("first.content").alias("_kept")))
-    kept = hashed.join(first, (F.col("_content") == F.col("_kept")) & F.col(doc_id).eqNullSafe(F.col("_id")), "left_semi")
-    return kept.dropDuplicates([doc_id, "_content"]).select(docs.columns)
+    first = stored(first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.content").alias("kept_content")))
+    kept = packed.drop("text").join(first, (F.col("content") == F.col("kept_content")) & F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "content"]).select("row.*")
 
 
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:

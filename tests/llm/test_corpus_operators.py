@@ -114,6 +114,22 @@ def test_bpe_equals_the_reference_tokenizer_and_decodes(spark, odd, empty):
     assert bpe.encode_documents(odd).count() == len(ODD) and bpe.encode_documents(empty).count() == 0
 
 
+def test_filters_keep_columns_of_any_name(spark):
+    rng = random.Random(29)
+    texts = [words(rng, 30) for _ in range(40)]
+    names = "doc_id long, text string, lang string, `_content` string, `_id` long, `_language` string, row string, content string, found string"
+    rows = [(k, t, "aa", f"c{k}", -k, "l", "r", "k", "f") for k, t in enumerate(texts + texts[:3])]
+    docs = spark.createDataFrame(rows, names)
+    assert sorted(map(tuple, simhash.drop_near(docs).collect())) == rows[:40]
+    kept = langid.keep_known_languages(docs)
+    assert kept.columns == docs.columns and set(map(tuple, kept.collect())) <= set(rows) and kept.count() > 30
+
+
+def test_long_runs_of_zeros_are_no_error():
+    spans = personal_data.find_spans("0" * 5000 + "1.0.0.1 and 0.0.0.0", personal_data._anchors())
+    assert [s for s in spans if s[0] == "ip"] == [("ip", 0, 5007), ("ip", 5012, 5019)]
+
+
 def test_language_models_on_held_out_texts(spark, odd, empty):
     rng = random.Random(9)
     letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "жзийклмн"}
