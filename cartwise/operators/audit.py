@@ -165,10 +165,14 @@ def ordering_audit(positioned: DataFrame, top_users: int = 10) -> DataFrame:
     return overall.unionByName(per_user)
 
 
-def audit_event_log(raw: DataFrame, positioned: DataFrame) -> DataFrame:
-    """Verdict rows: columns present, times parse, types valid, prices >= 0, sorted."""
+def audit_event_log(raw: DataFrame, positioned: DataFrame, stored_columns: list[str]) -> DataFrame:
+    """Verdict rows: columns present, times parse, types valid, prices >= 0, sorted.
+
+    ``stored_columns`` are those of the files: a schema laid over them would
+    show a missing column as one of nulls.
+    """
     spark = raw.sparkSession
-    cols_ok = set(EVENT_COLUMNS) <= set(raw.columns)
+    cols_ok = set(EVENT_COLUMNS) <= set(stored_columns)
     t = parse_event_time(F.col("event_time"))
     scalar = raw.agg(
         (F.count_if(t.isNull()) == 0).alias("times_parse"),

@@ -198,7 +198,8 @@ FROM seen WHERE epoch(max_seen) - epoch(event_time) > 3600""")
 
 def audit_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass/fail verdict of the event log: columns, times, types, prices, order."""
-    return AU.audit_event_log(read_event_log(spark, data_dir), read_event_log_with_position(spark, data_dir))
+    return AU.audit_event_log(read_event_log(spark, data_dir), read_event_log_with_position(spark, data_dir),
+                              read_parquet(spark, table_path(data_dir, "event_log")).columns)
 
 
 # ----------------------------------------------------------------- user table

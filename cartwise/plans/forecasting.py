@@ -1,4 +1,4 @@
-"""Jobs that look ahead: the forecasting table, and October's model on November's users."""
+"""Jobs that look ahead: the forecasting table, a forecast of buyers, and October's model on November's users."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.models import spark_ml as ML
+from cartwise.models.store import fitted_dir, load_or_fit_pipeline
+from cartwise.operators import prep as P
 from cartwise.operators.users import forecast_input, user_table_from_typed
 from cartwise.plans.cleaning import ingest_event_export
 from cartwise.plans.modeling import linear_model
@@ -17,6 +19,9 @@ from cartwise.sources.tables import read_event_log, write_table
 
 CUTOFF = datetime(2023, 10, 25, tzinfo=timezone.utc)
 
+# Counts of a user's past; their logarithms keep a crawler's millions of views from setting the scale.
+HISTORY = ["total_views", "total_carts", "total_purchases", "active_days", "num_categories", "num_products"]
+
 # Reference SQL: the user table over rows before the cutoff, with the purchases of the week after it.
 FORECAST_INPUT_SQL = with_ctes(
     PARSED_EVENTS_CTE.replace("parsed_events", "all_events"),
@@ -34,6 +39,28 @@ def build_forecast_input(spark: SparkSession, data_dir: str, cutoff: datetime =
     return spark.read.parquet(path)
 
 
+def forecast_purchases(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, force: bool = False) -> DataFrame:
+    """Test users' probability of a purchase in the week after the cutoff, from what they did before it.
+
+    The saved model is fitted anew if the event log changed or ``force`` asks for it.
+    """
+    users = build_forecast_input(spark, data_dir, cutoff)
+    split = P.stratified_split(users, "purchased_next")
+    history = users.select("user_id", *(F.log1p(c).alias(c) for c in HISTORY)).join(split, "user_id").checkpoint()
+
+    def fit():
+        train = history.where(F.col("split") == P.TRAIN)
+        return ML.fit_logistic(train, HISTORY, P.fit_scaling(train, HISTORY), "purchased_next")
+
+    name = f"forecast_{cutoff:%Y%m%dT%H%M%S}"
+    model = load_or_fit_pipeline(fitted_dir(spark, data_dir, f"models/{name}"), fit, force)
+    scored = ML.probability_scores(model, history.where(F.col("split") == P.TEST))
+    path = output_dir(spark, data_dir, f"predictions/{name}")
+    write_table(scored.select("user_id", F.col("purchased_next").alias("actual"), "pred_score",
+                              (F.col("pred_score") >= 0.5).cast("int").alias("pred_label")), path)
+    return spark.read.parquet(path)
+
+
 def november_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table over the good rows of the November export alone."""
     return user_table_from_typed(ingest_event_export(spark, data_dir))

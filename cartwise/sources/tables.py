@@ -6,10 +6,13 @@ pruning and filter pushdown; nothing here triggers a job.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.schema import (
+    EVENT_DELIVERY_SCHEMA,
     EXPORT_LINE_SCHEMA,
     MODEL_RUNS_SCHEMA,
     RAW_EVENT_SCHEMA,
@@ -22,6 +25,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A digest that changes when a file at or below ``path`` is added, removed or written anew.
+
+    It covers names, sizes and times of change; no file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return hashlib.sha1(repr(tuple(files.agg(F.count("*"), F.sum(state)).first())).encode()).hexdigest()[:12]
+
+
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
@@ -76,6 +89,11 @@ def read_event_log_with_position(spark: SparkSession, data_dir: str) -> DataFram
                     F.col("_metadata.row_index").alias("row_index")))
 
 
+def read_event_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw events with their row and delivery numbers."""
+    return read_parquet(spark, table_path(data_dir, "event_deliveries"), EVENT_DELIVERY_SCHEMA)
+
+
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "export_lines"), EXPORT_LINE_SCHEMA)
 

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["event_log", "export_lines", "scored_users", "model_runs"]
+TABLES = ["event_log", "export_lines", "scored_users", "model_runs", "event_deliveries"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
