@@ -229,7 +229,7 @@ def whole_tree(texts: list[bytes]) -> text_scores.ContextTree:
         for g, k in zip(grams.tolist(), n.tolist()):
             level[(g >> 8 * (text_scores.DEPTH - depth + 1)) << 8 | g & 255] += k
         levels.append((np.array(list(level), np.uint64), np.array(list(level.values()))))
-    return text_scores.ContextTree(levels)
+    return text_scores.ContextTree(levels[::-1])
 
 
 def test_context_tree_is_a_distribution():
