@@ -42,3 +42,23 @@ def test_scan_reads_only_needed_columns(spark):
     schema_lines = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schema_lines and all("price" not in line and "brand" not in line for line in schema_lines)
     assert "PushedFilters" in plan and "IsNotNull(user_session)" in plan
+
+
+def test_deduplicated_log_keeps_each_hour_of_a_user_together(spark):
+    """Counts per user and key then shrink within a task, however many tasks there are."""
+    from pyspark.sql import functions as F
+
+    from cartwise.operators.features import feature_log
+    from cartwise.schema import RAW_EVENT_SCHEMA
+
+    # Made up: every row twice, with nulls; each user-hour holds ten different rows.
+    rows = [(f"2023-10-01 0{h}:00:{s:02d} UTC", "view", s, None, None, None, 1.0, u, None) for u in range(20) for h in range(3) for s in range(10)]
+    found = feature_log(spark.createDataFrame(rows * 2, RAW_EVENT_SCHEMA))
+    assert found.count() == len(rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = found.withColumn("task", F.spark_partition_id()).checkpoint()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    placed = stored.groupBy("user_id", F.hour("event_time").alias("hour")).agg(F.collect_set("task").alias("tasks"))
+    assert [len(r["tasks"]) for r in placed.collect()] == [1] * 60
