@@ -16,7 +16,6 @@ from cartwise.llm.common import fold, read_table, stored
 
 BUCKETS = 10_000
 SMOOTHING = 1.0  # added to every counter
-TRUSTED_ROWS = 1 << 17  # about this many trusted documents teach; the rest of a longer list is left out evenly
 HELD_OUT = 5  # one trusted document in so many sets the level instead
 EDGE = 0.005
 SCORE_STEP = 0.001  # the level is a multiple of this
@@ -84,11 +83,13 @@ def ngram_buckets(hashes: Column) -> Column:
 def bucket_weights(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(bucket, weight): log ratio of its shares among trusted and all documents; at most BUCKETS rows.
 
-    ``trusted`` holds ids in a column doc_id and is sent to all tasks.
+    ``trusted`` holds ids in a column doc_id. All of them count: texts are
+    shuffled to their ids, so that no task holds the whole list.
     """
-    marked = docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("hashes")).join(
-        F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
-    marked = marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), ngram_buckets(F.col("hashes")).alias("buckets"))
+    marked = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(
+        trusted.select("doc_id", F.lit(1).alias("trusted")).hint("merge"), "doc_id", "left")
+    marked = marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), word_hashes(F.col("text")).alias("hashes"))
+    marked = marked.select("trusted", ngram_buckets(F.col("hashes")).alias("buckets"))
     # An outer explode: an inner one would compute the array again for a filter below it.
     counts = marked.select("trusted", F.explode_outer("buckets").alias("bucket")).where("bucket is not null")
     counts = stored(counts.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("target")))
@@ -121,8 +122,6 @@ def judge_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     labelled twice are scored like any others.
     """
     trusted = stored(labels.where(F.col("trusted") & F.col("doc_id").isNotNull()).select("doc_id").distinct())
-    share = min(1.0, TRUSTED_ROWS / max(1, trusted.count()))
-    trusted = trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     held_out = fold("doc_id", HELD_OUT) == 0
     weights = bucket_weights(docs, trusted.where(~held_out), doc_id, text)
 
@@ -134,7 +133,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     rows = rows.select("row", "doc_id", *counts, F.explode_outer("buckets").alias("bucket"))
     # The n-grams of a text are summed in the task that reads it; one row per text is shuffled.
     scores = stored(rows.join(F.broadcast(weights), "bucket", "left").groupBy("row", "doc_id", *counts).agg(F.avg("weight").alias("score")))
-    level = _level(scores.join(F.broadcast(trusted.where(held_out)), "doc_id", "left_semi"))
+    level = _level(scores.join(trusted.where(held_out), "doc_id", "left_semi"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     good = F.lit(True) if level is None else F.coalesce(F.col("score") >= level, F.lit(True))
     return scores.select("doc_id", *counts, failed.alias("base_failed"), (~failed & good).alias("kept"), "score")

@@ -118,3 +118,13 @@ def test_quality_counts_and_verdicts(spark):
     untaught = quality_rules.judge_documents(docs, labels.limit(0)).collect()
     assert all(r["kept"] != r["base_failed"] for r in untaught)
     assert quality_rules.judge_documents(docs.limit(0), labels).count() == 0
+
+
+def test_every_trusted_document_teaches_however_long_the_list(spark):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(k, " ".join(rng.choices("abcdefgh", k=60))) for k in range(100)], "doc_id long, text string")
+    labels = spark.range(50).selectExpr("id AS doc_id", "true AS trusted")
+    others = spark.range(1000, 401_000).selectExpr("id AS doc_id", "true AS trusted")  # labels of texts stored elsewhere
+    few, many = (sorted(map(tuple, quality_rules.judge_documents(docs, x).collect())) for x in (labels, labels.union(others)))
+    assert [row[:-1] for row in few] == [row[:-1] for row in many]
+    assert all(abs(a[-1] - b[-1]) < 1e-9 for a, b in zip(few, many))
