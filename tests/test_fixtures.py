@@ -170,18 +170,20 @@ def test_mlp_gradients_match_finite_differences():
         assert g[k][idx] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-7), k
 
 
-def test_network_steps_need_no_job_each(spark, monkeypatch):
+@pytest.mark.parametrize("embedding", [False, True])
+def test_network_steps_need_no_job_each(spark, monkeypatch, embedding):
     """A fit of 128 mini-batches takes few jobs, and gives the same model however its steps are cut into slices."""
     from cartwise.models import mlp as NN
     df = spark.range(1024).select(F.col("id").alias("user_id"), F.array(F.col("id") % 5 / 5, F.col("id") % 3 / 3).alias("x"),
-                                  (F.col("id") % 5 > 2).cast("double").alias("y"))
+                                  (F.col("id") % 5 > 2).cast("double").alias("y"), (F.col("id") % 4).cast("int").alias("code"))
+    kinds = {"cardinality": 4, "embed_width": 4} if embedding else {}
     fits = []
     for steps in (1024, 24):
         monkeypatch.setattr(NN, "SLICE_STEPS", steps)
-        spark.sparkContext.setJobGroup(f"network-{steps}", "fit")
-        fits.append(NN.train(df, 2, NN.MlpConfig(hidden=(4,), dropout=(0.2,), epochs=2, batch_size=16)))
+        spark.sparkContext.setJobGroup(f"network-{embedding}-{steps}", "fit")
+        fits.append(NN.train(df, 2, NN.MlpConfig(hidden=(4,), dropout=(0.2,), epochs=2, batch_size=16, **kinds), embedding))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("network-1024")) < 64
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"network-{embedding}-1024")) < 64
     assert all(np.array_equal(fits[0][k], fits[1][k]) for k in fits[0])
 
 
