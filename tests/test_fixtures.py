@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.models import boosting as GB
 from cartwise.operators import analysis as A
 from cartwise.operators import features as FE
 from cartwise.operators import metrics as M
@@ -209,6 +210,49 @@ def test_mlp_does_not_depend_on_cores_or_arrow_batches(spark, monkeypatch):
     assert vocabulary == words and kept_losses == losses and all(np.array_equal(a[k], kept[k]) for k in a)
 
 
+def _made_up_shoppers(spark, n: int = 900):
+    """Made up for the test: buyers are those with only one of two traits, which no single split finds."""
+    rng = np.random.default_rng(5)
+    a, b, noise = rng.integers(0, 9, n), rng.normal(size=n), rng.normal(size=n)
+    y = ((a > 5) != (b > 0.3)).astype(int)
+    rows = [(i, int(p), float(q), float(r), int(s), 1.0 + int(s)) for i, (p, q, r, s) in enumerate(zip(a, b, noise, y))]
+    return spark.createDataFrame(rows, "user_id long, a int, b double, noise double, purchased int, w double")
+
+
+def test_boosted_trees_grow_alike_in_any_partitions_and_few_jobs(spark):
+    df, cols = _made_up_shoppers(spark), ["a", "b", "noise"]
+    cfg = GB.BoostConfig(trees=12, depth=3, rate=0.5)
+    spark.sparkContext.setJobGroup("boosting", "fit")
+    forest = GB.fit(df.repartition(1), cols, "purchased", "w", cfg=cfg)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= cfg.trees * cfg.depth + 10
+    again = GB.fit(df.repartition(5), cols, "purchased", "w", cfg=cfg)
+    saved = GB.forest_from_frame(GB.forest_to_frame(spark, forest))
+    for other in (again, saved):
+        assert all(np.array_equal(x, y) for k in forest.__dict__ for x, y in zip(getattr(forest, k), getattr(other, k), strict=True))
+    scored = df.withColumn("p", GB.score_column(spark, saved, cols)).toPandas()
+    assert ((scored["p"] >= 0.5) == (scored["purchased"] == 1)).mean() > 0.95 and scored["p"].between(0, 1).all()
+
+
+def test_first_boosted_split_lowers_the_loss_most(spark):
+    df = _made_up_shoppers(spark)
+    cfg = GB.BoostConfig(trees=1, depth=1, row_share=1.0, column_share=1.0)
+    forest = GB.fit(df, ["a", "b"], "purchased", "w", cfg=cfg)
+    rows = df.toPandas()
+    g, h = rows["w"] * (0.5 - rows["purchased"]), rows["w"] * 0.25
+
+    def part(side) -> tuple[float, float]:
+        shrunk = np.sign(g[side].sum()) * max(abs(g[side].sum()) - cfg.l1, 0)
+        return shrunk**2 / (h[side].sum() + cfg.l2), -cfg.rate * shrunk / (h[side].sum() + cfg.l2)
+
+    tried = {(i, k): [part(rows[c] <= x), part(rows[c] > x)] for i, c in enumerate("ab") for k, x in enumerate(forest.bounds[i])
+             if min(h[rows[c] <= x].sum(), h[rows[c] > x].sum()) >= cfg.child_weight}
+    best = max(tried, key=lambda k: tried[k][0][0] + tried[k][1][0])
+    assert (forest.feature[0][1], forest.cut[0][1]) == best
+    assert np.allclose(forest.value[0], [tried[best][0][1], tried[best][1][1]], rtol=1e-4)
+
+
 def test_least_squares_matches_numpy(spark):
     from cartwise.models.spark_ml import fit_linear
     from cartwise.operators.prep import fit_scaling
