@@ -82,6 +82,18 @@ def test_event_features(raw):
     assert (f[2]["zero_price_ratio"], f[2]["unknown_category_ratio"]) == (0.5, 0.5)
 
 
+def test_keys_are_counted_without_multiplying_the_log(spark):
+    rows = [(1, "view", 7, None, "s1", "toys", "unknown"), (1, "view", 7, 3, "s1", "toys", "dolls"), (1, "cart", None, 3, "s2", "toys", "dolls"),
+            (None, "view", 7, 3, "s1", "home", "unknown")]
+    fl = spark.createDataFrame(rows, "user_id long, event_type string, product_id long, category_id long, user_session string, "
+                                     "category_level1 string, category_level2 string")
+    counts = FE.keyed_counts(fl)
+    found = {tuple(r) for r in counts.where("user_id = 1 OR kind = 'product'").collect()}
+    assert found == {(1, "product", "7", 2, 2), (1, "category_id", "3", 2, 1), (1, "session", "s1", 2, 2), (1, "session", "s2", 1, 0),
+                     (1, "level1", "toys", 3, 2), (1, "level2", "unknown", 1, 1), (1, "level2", "dolls", 2, 1), (None, "product", "7", 1, 1)}
+    assert "Generate" not in counts._jdf.queryExecution().toString()
+
+
 def test_session_funnel_fixture(raw):
     rows = {r["outcome"]: r for r in A.session_funnel(raw).collect()}
     assert rows["cart_dropoff"]["sessions"] == 1 and rows["exit"]["sessions"] == 1
