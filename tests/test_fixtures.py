@@ -94,6 +94,14 @@ def test_keys_are_counted_without_multiplying_the_log(spark):
     assert "Generate" not in counts._jdf.queryExecution().toString()
 
 
+def test_a_longer_log_is_deduplicated_in_more_tasks(spark, raw, monkeypatch):
+    expected = sorted(FE.feature_log(raw).collect(), key=str)
+    monkeypatch.setattr(FE, "DEDUPE_ROWS", 1)
+    found = FE.feature_log(raw.unionAll(raw).unionAll(raw))
+    assert sorted(found.collect(), key=str) == expected
+    assert found.rdd.getNumPartitions() == 3 * raw.count() > 8
+
+
 def test_session_funnel_fixture(raw):
     rows = {r["outcome"]: r for r in A.session_funnel(raw).collect()}
     assert rows["cart_dropoff"]["sessions"] == 1 and rows["exit"]["sessions"] == 1
