@@ -6,30 +6,33 @@ it. Every node of the context tree estimates a decision from its own counts
 context, by how well either has described the training texts. The sum over a
 text is its code length.
 
-All training texts are counted. The tree grows with the square root of their
-bytes: it holds the contexts seen at least sqrt(bytes) / TREE_GROWTH times, so
-each depth has at most TREE_GROWTH * sqrt(bytes) of them and the tree fits in
-a task long after the counts do not. Below a rarer context the next shorter
-one decides.
+The tree holds every context of the training texts and grows with them, so no
+task holds it whole. Spark spreads it by the nearest TOP context bytes; only
+the nodes with fewer bytes, at most 255 for each of 257 contexts, go to all
+tasks. So do the chances of frequent byte sequences, whose number is bounded;
+the others are looked up by a join.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.common import fold, read_table, stored
 
 DEPTH = 5
-TREE_GROWTH = 32
+TOP = 2  # a branch of the tree holds all contexts with the same nearest TOP bytes
+BRANCH_BITS = 8 * (DEPTH - TOP + 1)
+RUN_ROWS = 1 << 17  # whole branches are worked on together, about this many byte sequences at a time
+GRAM_SHARE = 1 << 23  # byte sequences at least this frequent are sent to all tasks, the others are joined
 WORD_SHARE = 1 << 17  # words at least this frequent are sent to all tasks, the others are joined
 CHUNK_BYTES = 1 << 22
 END = b"\n"  # ends every text; no word holds it
@@ -111,36 +114,45 @@ def _evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return found
 
 
+def _shorter(keys: np.ndarray) -> np.ndarray:
+    """The same bytes or decisions after one context byte less."""
+    return keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255)
+
+
+def _levels(grams: np.ndarray, n: np.ndarray, depths: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Counted bytes after their contexts, and the same with one context byte less each time."""
+    for left in range(depths - 1, -1, -1):
+        yield grams, n
+        if left:
+            grams, at = np.unique(_shorter(grams), return_inverse=True)
+            n = np.bincount(at, n, len(grams))
+
+
+Level = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
 class ContextTree:
     """Binary decision nodes by depth, in sorted arrays."""
 
-    def __init__(self, levels: Iterable[tuple[np.ndarray, np.ndarray]]) -> None:
+    def __init__(self, levels: Iterable[tuple[np.ndarray, np.ndarray]], below: np.ndarray | None = None, top: Sequence[Level] = ()) -> None:
         """Takes the longest contexts first: per depth, contexts with the byte after them, and counts.
 
-        Only one depth's counts are held at a time; what stays of a depth are
-        its nodes with two chances each.
+        ``below`` is the evidence of still longer contexts for each of the
+        first depth's nodes, and ``top`` the levels of shorter ones, where
+        these lie elsewhere.
         """
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self.known = None
-        deeper = None
+        self.levels: list[Level] = []
+        self.nodes = None
         for grams, n in levels:
-            if self.known is None:
-                self.known = np.sort(grams)
             keys, zeros, ones = self._nodes(grams, n)
             own = _evidence(zeros, ones)
-            stop, total = np.ones(len(keys)), own
-            if deeper is not None and len(keys):
-                child_keys, child_zeros, child_ones, child_total = deeper
-                at = np.searchsorted(keys, child_keys >> np.uint64(16) << np.uint64(8) | child_keys & np.uint64(255))
-                rest = [x - np.bincount(at, y, len(keys)) for x, y in ((zeros, child_zeros), (ones, child_ones))]
-                split = np.bincount(at, child_total, len(keys)) + _evidence(np.maximum(rest[0], 0), np.maximum(rest[1], 0))
-                total = np.logaddexp(own, split) - np.log(2)
-                stop = np.exp(own - np.log(2) - total)
-            deeper = (keys, zeros, ones, total)
+            if self.nodes is not None:
+                below = np.bincount(np.searchsorted(keys, _shorter(self.nodes)), self.evidence, len(keys))
+            self.nodes = keys
+            self.evidence = own if below is None else np.logaddexp(own, below) - np.log(2)
+            stop = np.ones(len(keys)) if below is None else np.exp(own - np.log(2) - self.evidence)
             self.levels.insert(0, (keys, stop, (ones + 0.5) / (zeros + ones + 1)))
-        self.known_chances = np.empty(len(self.known))
-        for at in range(0, len(self.known), 1 << 18):  # in parts, to hold little memory
-            self.known_chances[at : at + (1 << 18)] = self._mix(self.known[at : at + (1 << 18)])
+        self.levels[:0] = top
 
     @staticmethod
     def _nodes(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,14 +168,6 @@ class ContextTree:
 
     def log10_chance(self, grams: np.ndarray) -> np.ndarray:
         """Log10 of the probability of each last byte after the bytes before it; fastest for sorted grams."""
-        if not len(self.known):
-            return self._mix(grams)
-        at = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
-        found, new = self.known_chances[at], self.known[at] != grams
-        found[new] = self._mix(grams[new])
-        return found
-
-    def _mix(self, grams: np.ndarray) -> np.ndarray:
         found = np.zeros(len(grams))
         byte = (grams & np.uint64(255)).astype(np.int64)
         for k in range(8):
@@ -185,27 +189,61 @@ class ContextTree:
         return found
 
 
-def fit_tree(texts: DataFrame, text: str = "text", tree_growth: float = TREE_GROWTH) -> ContextTree:
-    """Counts every text and builds the tree of all contexts but the rarest."""
-    grams = stored(texts.select(text).mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    places = grams.agg(F.sum("n")).first()[0] or 0
-    levels = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftright("gram", 8 * (DEPTH - d + 1)).alias("context")) for d in range(DEPTH + 1)]))
-    byte = F.col("gram").bitwiseAND(F.lit(255)).alias("byte")
-    sums = stored(grams.select(levels.alias("level"), byte, "n").groupBy("level.depth", "level.context", "byte").agg(F.sum("n").alias("n")))
-    kept = sums.groupBy("depth", "context").agg(F.sum("n").alias("visits")).where(F.col("visits") * tree_growth >= math.sqrt(places))
-    rows = stored(sums.join(kept, ["depth", "context"]).select("depth", (F.shiftleft("context", 8) + F.col("byte")).alias("gram"), "n"))
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of sorted rows, grams first, cut between branches."""
+    held, size, enough = [], 0, RUN_ROWS
+    for batch in batches:
+        held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        size += batch.num_rows
+        if size < enough:
+            continue
+        columns = [np.concatenate(x) for x in zip(*held)]
+        cut = np.searchsorted(columns[0], columns[0][-1] >> BRANCH_BITS << BRANCH_BITS)
+        if cut:
+            yield [c[:cut] for c in columns]
+        held, size = [[c[cut:] for c in columns]], size - cut
+        enough = max(RUN_ROWS, 2 * size)
+    if size:
+        yield [np.concatenate(x) for x in zip(*held)]
 
-    def levels() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for depth in range(DEPTH, -1, -1):
-            # As Arrow columns: rows as Python objects would take ten times the memory.
-            level = rows.where(F.col("depth") == depth).select("gram", "n").toArrow()
-            yield level["gram"].to_numpy().view(np.uint64), level["n"].to_numpy()
 
-    return ContextTree(levels())
+def _branch_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the branches tell about the nodes right above them."""
+    for grams, n in _runs(batches):
+        tree = ContextTree(_levels(grams.view(np.uint64), n, DEPTH - TOP + 1))
+        nodes, at = np.unique(_shorter(tree.nodes), return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(np.bincount(at, tree.evidence, len(nodes)))], names=["node", "evidence"])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: tuple[str, ...] = (),
-                tree_growth: float = TREE_GROWTH) -> DataFrame:
+def _by_branch(grams: DataFrame) -> DataFrame:
+    return grams.repartition(F.shiftright("gram", BRANCH_BITS)).sortWithinPartitions("gram")
+
+
+def fit_top(grams: DataFrame) -> list[Level]:
+    """The nodes with fewer than TOP context bytes, of the tree of all counted ``grams`` (gram, n), sorted by branch."""
+    context = F.shiftleft(F.shiftright("gram", BRANCH_BITS + 8), 8)
+    counts = grams.groupBy((context + F.col("gram").bitwiseAND(F.lit(255))).alias("gram")).agg(F.sum("n").alias("n")).orderBy("gram").toArrow()
+    below = grams.mapInArrow(_branch_evidence, "node long, evidence double").groupBy("node").agg(F.sum("evidence").alias("evidence")).orderBy("node").toArrow()
+    return ContextTree(_levels(counts["gram"].to_numpy().view(np.uint64), counts["n"].to_numpy(), TOP), below["evidence"].to_numpy()).levels
+
+
+def gram_chances(grams: DataFrame, asked: Column, top: list[Level]) -> DataFrame:
+    """(gram, chance): log10 of the probability of the last byte of the ``asked`` grams.
+
+    ``grams`` holds every gram of the training texts with its count n, and may
+    hold others with a count of zero; it is sorted by branch.
+    """
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, n, wanted in _runs(batches):
+            if wanted.any():
+                tree = ContextTree(_levels(some[n > 0].view(np.uint64), n[n > 0], DEPTH - TOP + 1), top=top)
+                found = some[wanted]
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(tree.log10_chance(found.view(np.uint64)))], names=["gram", "chance"])
+
+    return grams.select("gram", "n", asked.alias("asked")).mapInArrow(chances, "gram long, chance double")
+
+
+def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Scores every row of ``docs`` by what the texts of ``training`` teach.
 
     Returns doc_id, the ``keep`` columns, n_tokens (words and one end),
@@ -214,7 +252,11 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     the text's bytes, words one space apart, by the context tree). Null and
     empty texts are scored as their end alone.
     """
-    tree = docs.sparkSession.sparkContext.broadcast(fit_tree(training, text, tree_growth))
+    grams = stored(_by_branch(training.select(text).mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))))
+    places = grams.agg(F.sum("n")).first()[0] or 0
+    top = fit_top(grams)
+    common = gram_chances(grams, F.col("n") * GRAM_SHARE >= places, top).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((common["gram"].to_numpy(), common["chance"].to_numpy()))
     counts = stored(training.select(text).mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") * WORD_SHARE >= total)
@@ -222,17 +264,20 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cached: dict[bytes, float] = {}
+        common, common_chances = shared.value
+        common, common_chances = pd.Index(common), np.append(common_chances, np.nan)
         for batch in batches:
             kept = [batch.column(k) for k in range(1, batch.num_columns)]
             start = 0
             texts = (words_of(t.as_py()) for t in batch.column(0))
             for chunk in _chunks(b" ".join(w) + END for w in texts):
                 n = len(chunk)
-                codes, grams = pd.factorize(byte_grams(chunk))
+                codes, grams = pd.factorize(byte_grams(chunk).view(np.int64))
                 of = np.repeat(np.arange(n), [len(t) for t in chunk])
-                order, chances = np.argsort(grams), np.zeros(len(grams))
-                chances[order] = tree.value.log10_chance(grams[order])
-                scores = np.bincount(of, chances[codes], n)
+                chances = common_chances[common.get_indexer(grams)][codes]
+                asked = np.isnan(chances)
+                scores = np.bincount(of, np.where(asked, 0.0, chances), n)
+                ends = np.concatenate([[0], np.bincount(of[asked], minlength=n).cumsum()])
                 tokens, sums, seen, rare = [], [], [], []
                 for data in chunk:
                     words, others, total_log = [*data.split(), b""], [], 0.0
@@ -250,22 +295,30 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
                     sums.append(total_log)
                 yield pa.RecordBatch.from_arrays(
                     [*[c.slice(start, n) for c in kept], pa.array(tokens, pa.int64()), pa.array(seen, pa.int64()),
-                     pa.array(sums), pa.array(rare, pa.list_(pa.int64())), pa.array(scores)],
-                    names=[*batch.schema.names[1:], "n_tokens", "n_frequent", "frequent_sum", "rare", "score"])
+                     pa.array(sums), pa.array(rare, pa.list_(pa.int64())), pa.array(scores),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[codes[asked]]))],
+                    names=[*batch.schema.names[1:], "n_tokens", "n_frequent", "frequent_sum", "rare", "score", "asked"])
                 start += n
 
     rows = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("doc_id"), *keep)
     kept = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes[1:])
-    scored = rows.mapInArrow(score, f"{kept}, n_tokens long, n_frequent long, frequent_sum double, rare array<long>, score double")
+    scored = rows.mapInArrow(score, f"{kept}, n_tokens long, n_frequent long, frequent_sum double, rare array<long>, score double, asked array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
-    others = scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") * WORD_SHARE < total), "word")
-    others = others.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5)).alias("rare_sum"))
-    joined = scored.drop("rare").join(others, "row", "left")
+    words = scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") * WORD_SHARE < total), "word")
+    asked = scored.select("row", F.explode("asked").alias("gram"))
+    known_or_asked = grams.select("gram", "n", F.lit(False).alias("asked")).union(asked.select("gram", F.lit(0), F.lit(True)))
+    known_or_asked = _by_branch(known_or_asked.groupBy("gram").agg(F.sum("n").alias("n"), F.bool_or("asked").alias("asked")))
+    answers = asked.join(gram_chances(known_or_asked, F.col("asked"), top), "gram")
+    others = words.select("row", F.lit(1).alias("n_rare"), F.log10(F.col("n") + 0.5).alias("rare_sum"), F.lit(0.0).alias("rare_score"))
+    others = others.union(answers.select("row", F.lit(0), F.lit(0.0), "chance"))
+    others = others.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_rare", "rare_sum", "rare_score")))
+    joined = scored.drop("rare", "asked").join(others, "row", "left")
     n_rare = F.coalesce("n_rare", F.lit(0))
     unseen = (F.col("n_tokens") - F.col("n_frequent") - n_rare) * F.log10(F.lit(0.5))
     spread = F.col("n_tokens") * F.log10(F.lit(float(total) + 0.5 * (kinds + 1)))
     return joined.select("doc_id", *keep, "n_tokens", (F.col("n_frequent") + n_rare).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                         (F.col("frequent_sum") + F.coalesce("rare_sum", F.lit(0.0)) + unseen - spread).alias("base_score"), "score")
+                         (F.col("frequent_sum") + F.coalesce("rare_sum", F.lit(0.0)) + unseen - spread).alias("base_score"),
+                         (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,12 +246,24 @@ def test_scores_do_not_depend_on_neighbouring_rows(spark):
     docs = table(spark, rows).repartition(3)
     data = {i: b" ".join(text_scores.words_of(t)) + b"\n" for i, t in rows}
     tree = whole_tree([data[i] for i in range(60)])
-    found = text_scores.score_texts(docs, docs.where("doc_id < 60"), tree_growth=1e6).collect()
+    found = text_scores.score_texts(docs, docs.where("doc_id < 60")).collect()
     assert len(found) == len(rows)
     for r in found:
         assert r["score"] == pytest.approx(tree.log10_chance(text_scores.byte_grams([data[r["doc_id"]]])).sum())
 
 
+def test_rare_contexts_count_wherever_they_are_looked_up(spark, monkeypatch):
+    monkeypatch.setattr(text_scores, "GRAM_SHARE", 200)
+    monkeypatch.setattr(text_scores, "RUN_ROWS", 50)
+    rng = random.Random(29)
+    rows = [(k, words(rng, 40, "abcdeé ")) for k in range(90)] + [(90, None), (91, "unseen ZZZ")]
+    data = {i: b" ".join(text_scores.words_of(t)) + b"\n" for i, t in rows}
+    tree = whole_tree([data[i] for i in range(60)])
+    docs = table(spark, rows)
+    for r in text_scores.score_texts(docs, docs.where("doc_id < 60")).collect():
+        assert r["score"] == pytest.approx(tree.log10_chance(text_scores.byte_grams([data[r["doc_id"]]])).sum())
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(19)
     base = rng.normal(size=(40, 24))
